@@ -458,6 +458,10 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return _betainc(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
+def _num(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+
+
 def ols(df: DataFrame, target: str, features: list) -> DataFrame:
     """Ordinary least squares with an intercept, as a coefficient table.
 
@@ -511,5 +515,16 @@ def ols(df: DataFrame, target: str, features: list) -> DataFrame:
     for t, est, s_e in zip(terms, [b0] + list(beta), se):
         tv = est / s_e if (s_e is not None and s_e > 0) else None
         pv = t_two_sided_p(tv, dof) if tv is not None else None
-        out.append((t, float(est), s_e, tv, pv, n, r2, adj, f))
+        out.append((t, _num(est), _num(s_e), _num(tv), _num(pv), int(n), _num(r2),
+                    _num(adj), _num(f)))
     return spark.createDataFrame(out, schema)
+
+
+def remove_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
+    """Rows inside [q1 - k IQR, q3 + k IQR], both ends inclusive (interpolated quartiles)."""
+    q = one_row(df.agg(F.percentile(F.col(col).cast("double"),
+                                    F.array(F.lit(0.25), F.lit(0.75))).alias("q")))["q"]
+    if q is None:
+        return df
+    iqr = q[1] - q[0]
+    return df.where(F.col(col).between(q[0] - k * iqr, q[1] + k * iqr))
