@@ -102,3 +102,46 @@ def weighted_cumulative(df: DataFrame, order_cols: list, weight_col: str,
             .join(F.broadcast(offsets), "_pid")
             .withColumn(out_col, F.col("_off") + F.col("_run"))
             .drop("_mid", "_pid", "_run", "_off"))
+
+
+def _greater(cols: list, values: list):
+    """Lexicographic ``cols > values`` with nulls ordered first."""
+    expr = F.lit(False)
+    for c, v in reversed(list(zip(cols, values))):
+        col = F.col(c)
+        gt = col.isNotNull() if v is None else (col.isNotNull() & (col > F.lit(v)))
+        expr = gt | (col.eqNullSafe(F.lit(v)) & expr)
+    return expr
+
+
+def _equal(cols: list, values: list):
+    expr = F.lit(True)
+    for c, v in zip(cols, values):
+        expr = expr & F.col(c).eqNullSafe(F.lit(v))
+    return expr
+
+
+def drop_leading(df: DataFrame, order_col: str, n: int, tie_cols: list) -> DataFrame:
+    """All rows except the first ``n`` in the order (order_col, then tie_cols), nulls first.
+
+    The first ``n`` rows come from a take-ordered (bounded by ``n``); the
+    n-th row is the cut. Rows above the cut are kept, and of the rows equal to
+    the cut (identical in every column) only those not among the first ``n``
+    are put back, so exactly ``n`` rows go even when more rows tie.
+    """
+    cols = [order_col] + [c for c in tie_cols if c != order_col]
+    if n <= 0:
+        return df
+    first = df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n).collect()
+    if not first:
+        return df
+    cut = [first[-1][c] for c in cols]
+    taken_at_cut = sum(1 for r in first if [r[c] for c in cols] == cut)
+    above = df.where(_greater(cols, cut))
+    at_cut = (df.where(_equal(cols, cut)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+              .select(*df.columns,
+                      F.explode(F.array_repeat(F.lit(1),
+                                               (F.col("_c") - taken_at_cut).cast("int")))
+                      .alias("_x"))
+              .drop("_x"))
+    return above.unionByName(at_cut)
