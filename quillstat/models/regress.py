@@ -72,7 +72,7 @@ def fit_boosted(train: DataFrame, target: str, features: list, key: str,
             .build())
     evaluator = RegressionEvaluator(labelCol="_y", predictionCol="prediction", metricName="mse")
     cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="_fold", parallelism=parallelism, seed=seed)
+                        numFolds=folds, foldCol="_fold", parallelism=parallelism, seed=seed)
     fitted = cv.fit(assembled)
     best = fitted.bestModel
     settings = {"stepSize": best.getStepSize(), "maxDepth": best.getMaxDepth(),

@@ -1 +1,142 @@
-"""Placeholder replaced below."""
+"""Structured Streaming ingestion: listing cards, work texts and author hit statistics.
+
+Each job reads a folder where page (or works) files land, keeps its result in
+Spark's state store keyed by the result key, and records progress in a
+checkpoint folder, so a restart neither loses nor repeats input. Results are
+order-independent: the kept value per key is a maximum over a total order,
+and counts are sums, so arrival order, batching and restarts do not change
+the outcome.
+
+Sinks are upserts by key: every micro-batch writes the keys it changed into
+``<target>/changes/batch=<id>`` (overwritten on replay, so a batch is written
+exactly once), and :func:`current` reads the latest change per key.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quillstat.functions import count_value
+from quillstat.sources import crawl as C
+from quillstat.sources.html import parse_listing_pages, parse_work_pages
+
+LISTING_SCHEMA = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("html", T.StringType())])
+WORK_PAGE_SCHEMA = T.StructType([
+    T.StructField("work_id", T.LongType()), T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("html", T.StringType())])
+CARD_FIELDS = ["title", "author", "date_updated", "rating", "pairing", "warning", "complete",
+               "language", "word_count", "num_chapters", "num_comments", "num_kudos",
+               "num_bookmarks", "num_hits"]
+
+
+def _upsert_sink(target: str):
+    def write(batch: DataFrame, batch_id: int):
+        batch.write.mode("overwrite").parquet(os.path.join(target, "changes", f"batch={batch_id}"))
+    return write
+
+
+def current(spark: SparkSession, target: str, keys: list) -> DataFrame:
+    """The latest change per key of an upsert table written by these jobs."""
+    changes = spark.read.parquet(os.path.join(target, "changes"))
+    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
+    return changes.withColumn("_rn", latest).where(F.col("_rn") == 1).drop("_rn", "batch")
+
+
+def _run(query_builder, checkpoint: str):
+    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return q
+
+
+def run_listing_extract(spark: SparkSession, source: str, target: str, checkpoint: str,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Extract works from listing pages landing in ``source``; newest card per work.
+
+    Cards with an error go to ``<target>_quarantine`` (appended once per
+    batch). The kept card per work is the one from the latest fetched page,
+    then the lowest page and position.
+    """
+    pages = (spark.readStream.schema(LISTING_SCHEMA)
+             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    cards = C.card_works(parse_listing_pages(pages).where(F.col("position") > 0))
+    quarantine = os.path.join(os.path.dirname(target), os.path.basename(target) + "_quarantine")
+
+    def quarantine_sink(batch: DataFrame, batch_id: int):
+        (batch.where(F.col("error").isNotNull()).write.mode("overwrite")
+         .parquet(os.path.join(quarantine, f"batch={batch_id}")))
+
+    _run(cards.writeStream.foreachBatch(quarantine_sink),
+         os.path.join(checkpoint, "quarantine"))
+    good = cards.where(F.col("error").isNull())
+    rank = F.struct(F.col("fetched_at"), (-F.col("page_id")).alias("neg_page"),
+                    (-F.col("position")).alias("neg_pos"),
+                    *[F.col(c) for c in CARD_FIELDS], F.col("page_id"), F.col("position"))
+    best = good.groupBy("work_id").agg(F.max(rank).alias("b"))
+    flat = best.select("work_id", F.col("b.page_id").alias("page_id"),
+                       F.col("b.position").alias("position"),
+                       F.col("b.fetched_at").alias("fetched_at"),
+                       *[F.col(f"b.{c}").alias(c) for c in CARD_FIELDS])
+    _run(flat.writeStream.outputMode("update").foreachBatch(_upsert_sink(target)),
+         os.path.join(checkpoint, "works"))
+    return current(spark, target, ["work_id"])
+
+
+def run_work_text_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Extract bodies from work pages landing in ``source``; latest good page per work.
+
+    Pages without a publish date or body go to ``<target>_quarantine`` and
+    never replace a good page.
+    """
+    pages = (spark.readStream.schema(WORK_PAGE_SCHEMA)
+             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    bodies = C.work_bodies(parse_work_pages(pages))
+    quarantine = os.path.join(os.path.dirname(target), os.path.basename(target) + "_quarantine")
+
+    def quarantine_sink(batch: DataFrame, batch_id: int):
+        (batch.where(F.col("error").isNotNull()).write.mode("overwrite")
+         .parquet(os.path.join(quarantine, f"batch={batch_id}")))
+
+    _run(bodies.writeStream.foreachBatch(quarantine_sink), os.path.join(checkpoint, "quarantine"))
+    good = bodies.where(F.col("error").isNull())
+    best = good.groupBy("work_id").agg(F.max(F.struct("fetched_at", "publish_date", "body"))
+                                       .alias("b"))
+    flat = best.select("work_id", "b.fetched_at", "b.publish_date", "b.body")
+    _run(flat.writeStream.outputMode("update").foreachBatch(_upsert_sink(target)),
+         os.path.join(checkpoint, "texts"))
+    return current(spark, target, ["work_id"])
+
+
+def run_author_popularity(spark: SparkSession, source: str, target: str, checkpoint: str,
+                          schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+    """Per-author hit statistics over all works rows landing in ``source``.
+
+    The state store keeps a count per (author, hits value): sums commute, so
+    order and batching do not matter, and no author's rows are gathered in
+    one place (a prolific author is spread over its distinct values). The
+    author table follows from the counts: min, max, mean, and the
+    interpolated median as a frequency-weighted percentile.
+    """
+    rows = (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    counts = (rows.select("author", count_value("num_hits").alias("hits"))
+              .groupBy("author", "hits").agg(F.count(F.lit(1)).alias("n")))
+    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(target)),
+         os.path.join(checkpoint, "counts"))
+    return author_stats_from_counts(current(spark, target, ["author", "hits"]))
+
+
+def author_stats_from_counts(counts: DataFrame) -> DataFrame:
+    """Author popularity from (author, hits, n) counts."""
+    return counts.groupBy("author").agg(
+        F.min("hits").cast("bigint").alias("min_rating"),
+        F.max("hits").cast("bigint").alias("max_rating"),
+        F.percentile(F.col("hits").cast("double"), F.lit(0.5), F.col("n")).cast("double")
+        .alias("med_rating"),
+        (F.sum(F.col("hits") * F.col("n")) / F.sum("n")).cast("double").alias("avg_rating"))
