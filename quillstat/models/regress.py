@@ -24,7 +24,7 @@ from quillstat.operators.text import uniform_hash
 # leaf-size regularization MLlib offers in place of a leaf L2 penalty).
 LEARNING_RATES = [0.01, 0.02, 0.03, 0.04]
 DEPTHS = [4, 5, 6, 7, 8, 9]
-MIN_ROWS_PER_LEAF = [1, 3, 10, 50]
+MIN_ROWS_PER_LEAF = [1, 2, 4, 8]
 
 
 @dataclass
@@ -51,7 +51,7 @@ def fold_column(key: str, folds: int, seed: int):
 
 def fit_boosted(train: DataFrame, target: str, features: list, key: str,
                 folds: int = 6, seed: int = 42, parallelism: int = 8,
-                max_iter: int = 20) -> FittedRegressor:
+                max_iter: int = 20, rows_per_partition: int = 200_000) -> FittedRegressor:
     """Tune and refit gradient-boosted trees (seed 42) by k-fold cross-validation.
 
     Every setting of learning rate x depth x minimum leaf size is scored by
@@ -63,7 +63,11 @@ def fit_boosted(train: DataFrame, target: str, features: list, key: str,
     assembled = VectorAssembler(inputCols=[f"z_{c}" for c in features],
                                 outputCol="_features").transform(rows)
     assembled = assembled.withColumn("_fold", fold_column(key, folds, seed)) \
-        .withColumn("_y", F.col(target).cast("double")).cache()
+        .withColumn("_y", F.col(target).cast("double"))
+    # Size partitions by rows: every tree level is one job per partition set,
+    # so small training sets run as one task per job.
+    n = assembled.count()
+    assembled = assembled.coalesce(max(1, -(-n // rows_per_partition))).cache()
     gbt = GBTRegressor(featuresCol="_features", labelCol="_y", seed=42, maxIter=max_iter)
     grid = (ParamGridBuilder()
             .addGrid(gbt.stepSize, LEARNING_RATES)
