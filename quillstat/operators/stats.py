@@ -300,11 +300,13 @@ def correlation_matrix(df: DataFrame, cols: list) -> DataFrame:
         sxy = F.regr_sxy(yi, xj)
         sxx = F.regr_sxx(yi, xj)
         syy = F.regr_syy(yi, xj)
-        r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        defined = (sxx > 0) & (syy > 0)
         if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
+            r = F.when(defined, F.lit(1.0))
         else:
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            # Clamp rounding noise; greatest/least skip nulls, so clamp inside the guard.
+            r = F.when(defined, F.greatest(F.lit(-1.0),
+                                           F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
         aggs.append(r.alias(f"r{i}_{j}"))
     wide = df.agg(*aggs)
     rows = []

@@ -107,18 +107,32 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet",
               schema=None) -> DataFrame:
-    """Read a table written by :func:`write_table`."""
+    """Read a table written by :func:`write_table`.
+
+    For CSV, an unquoted empty field is null and a quoted empty field is the
+    empty string: the reader marks quoted empties, which are then mapped back.
+    """
     reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
-        if schema is not None:
-            reader = reader.schema(schema)
-    return reader.load(path)
+    if fmt != "csv":
+        return reader.load(path)
+    reader = reader.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in df.schema.fields])
+
+
+# Marks a quoted empty CSV field while reading; it cannot occur in text.
+_EMPTY_MARK = "\u0000"
 
 
 # CSV options that make a write/read round trip lossless: multi-line quoted
-# fields, quotes escaped by doubling, no whitespace trimming, and distinct
-# markers for null and the empty string.
+# fields, quotes escaped by doubling and no whitespace trimming. Nulls are
+# written as nothing and empty strings as a quoted empty field, so the two
+# stay apart when read back.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -126,11 +140,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "quoteAll": "true",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
 
 
