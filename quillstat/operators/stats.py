@@ -289,34 +289,31 @@ def smooth_trend(df: DataFrame, x: str, y: str, knots: int = 10, points: int = 1
 def correlation_matrix(df: DataFrame, cols: list) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values are present.
 
-    ``regr_sxx`` / ``regr_syy`` / ``regr_sxy`` skip rows with a null in either
-    column and are computed with a stable streaming update, all in one pass;
-    r is null (never an error) for a constant column or fewer than two rows.
+    Each row is unpivoted into one (a, b, x, y) entry per unordered pair, and
+    one ``groupBy`` computes ``regr_sxx``, ``regr_syy`` and ``regr_sxy`` with a
+    stable streaming update and map-side partial aggregation (one partial row
+    per pair and task). These skip rows with a null in either column, and r is
+    null, never an error, for a constant column or fewer than two rows.
     """
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        yi, xj = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        sxy = F.regr_sxy(yi, xj)
-        sxx = F.regr_sxx(yi, xj)
-        syy = F.regr_syy(yi, xj)
-        defined = (sxx > 0) & (syy > 0)
-        if i == j:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            # Clamp rounding noise; greatest/least skip nulls, so clamp inside the guard.
-            r = F.when(defined, F.greatest(F.lit(-1.0),
-                                           F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-        aggs.append(r.alias(f"r{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        rows.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"),
-                             F.col(f"r{i}_{j}").alias("r")))
-        if i != j:
-            rows.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"),
-                                 F.col(f"r{i}_{j}").alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                 F.col(cols[i]).cast("double").alias("y"),
+                                 F.col(cols[j]).cast("double").alias("x"))
+                        for i, j in pairs])
+    long = df.select(F.inline(entries))
+    sums = long.groupBy("i", "j").agg(F.regr_sxx("y", "x").alias("sxx"),
+                                      F.regr_syy("y", "x").alias("syy"),
+                                      F.regr_sxy("y", "x").alias("sxy"))
+    defined = (F.col("sxx") > 0) & (F.col("syy") > 0)
+    # Clamp rounding noise; greatest/least skip nulls, so clamp inside the guard.
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
+                                                 F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    names = F.array(*[F.lit(c) for c in cols])
+    one = sums.select(names[F.col("i")].alias("a"), names[F.col("j")].alias("b"), r.alias("r"))
+    other = one.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return one.unionByName(other)
 
 
 # --------------------------------------------------------------------------- distribution fits
