@@ -51,12 +51,15 @@ def fold_column(key: str, folds: int, seed: int):
 
 def fit_boosted(train: DataFrame, target: str, features: list, key: str,
                 folds: int = 6, seed: int = 42, parallelism: int = 8,
-                max_iter: int = 20, rows_per_partition: int = 200_000) -> FittedRegressor:
+                max_iter: int = 5, rows_per_partition: int = 200_000) -> FittedRegressor:
     """Tune and refit gradient-boosted trees (seed 42) by k-fold cross-validation.
 
     Every setting of learning rate x depth x minimum leaf size is scored by
     mean squared error over ``folds`` folds; the best is refitted on all
-    training rows. Settings are evaluated ``parallelism`` at a time.
+    training rows. Settings are evaluated ``parallelism`` at a time. The grid
+    costs settings x folds fits, and every tree level of every fit is a Spark
+    job, so the ensembles are kept short (``max_iter`` trees; the first tree
+    has full weight, later ones the learning rate).
     """
     scaler = Standardizer.fit(train, features)
     rows = scaler.transform(train)
@@ -68,7 +71,8 @@ def fit_boosted(train: DataFrame, target: str, features: list, key: str,
     # so small training sets run as one task per job.
     n = assembled.count()
     assembled = assembled.coalesce(max(1, -(-n // rows_per_partition))).cache()
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_y", seed=42, maxIter=max_iter)
+    gbt = GBTRegressor(featuresCol="_features", labelCol="_y", seed=42, maxIter=max_iter,
+                       checkpointInterval=-1)
     grid = (ParamGridBuilder()
             .addGrid(gbt.stepSize, LEARNING_RATES)
             .addGrid(gbt.maxDepth, DEPTHS)
