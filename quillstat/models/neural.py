@@ -4,7 +4,7 @@ MLlib has no neural regressor, so each round every partition runs a few local
 epochs of Adam on its rows with NumPy inside ``mapInArrow`` and returns its
 weights and row count; the Spark driver averages the weights by row count
 (McMahan et al., 2017) and broadcasts them for the next round. Only weights
-(a few hundred numbers) cross between driver and executors.
+(a few hundred numbers) cross between the Spark driver and the executors.
 """
 
 from __future__ import annotations

@@ -82,8 +82,8 @@ def post_buckets(works: DataFrame, date_col: str = "date_updated") -> DataFrame:
 def author_cadence(buckets: DataFrame, unit: str = "buckets") -> DataFrame:
     """Total posts and mean posting frequency per active year, month and week.
 
-    ``unit='buckets'`` counts buckets per period, as the original analysis
-    does; ``unit='posts'`` counts dated rows. A year's mean over its active
+    ``unit='buckets'`` counts buckets per period (the published cadence
+    figures); ``unit='posts'`` counts dated rows. A year's mean over its active
     months is (figure for the year) / (active months), so one pass over the
     buckets per (author, year) gives all three frequencies without stacking a
     grouping per period.
