@@ -89,3 +89,49 @@ def test_stream_author_popularity_matches_batch(spark, small_dir):
     b = sorted((r.author, r.min_rating, r.max_rating, r.med_rating, round(r.avg_rating, 9))
                for r in batch.collect())
     assert a == b
+
+
+def _land_in_two_arrivals(spark, df, key):
+    base = tempfile.mkdtemp(prefix="quillstat-stream-")
+    landing, target, ckpt = (os.path.join(base, p) for p in ("in", "out", "ckpt"))
+    part = F.pmod(F.xxhash64(key, "fetched_at"), F.lit(2))
+    return landing, target, ckpt, part
+
+
+def test_stream_listing_extract_equals_batch_pick(spark, small_dir):
+    from pyspark.sql import Window
+    from quillstat.sources import crawl as C
+    from quillstat.sources.html import parse_listing_pages
+    pages = read_table(spark, small_dir, "listing_pages")
+    landing, target, ckpt, part = _land_in_two_arrivals(spark, pages, "page_id")
+    pages.where(part == 1).coalesce(1).write.mode("append").parquet(landing)
+    S.run_listing_extract(spark, landing, target, ckpt)
+    pages.where(part == 0).coalesce(1).write.mode("append").parquet(landing)
+    streamed = S.run_listing_extract(spark, landing, target, ckpt)
+    cards = C.card_works(parse_listing_pages(pages).where(F.col("position") > 0)) \
+        .where(F.col("error").isNull())
+    pick = F.row_number().over(Window.partitionBy("work_id").orderBy(
+        F.desc("fetched_at"), F.asc("page_id"), F.asc("position")))
+    batch = cards.withColumn("_rn", pick).where(F.col("_rn") == 1).drop("_rn", "error")
+    cols = streamed.columns
+    assert sorted(map(tuple, streamed.collect())) == \
+        sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_pending_and_usable_pages_partition_card_ids(spark, small_dir):
+    from quillstat.plans.crawl import pending_work_pages
+    from quillstat.sources.html import parse_listing_pages, parse_work_pages
+    from quillstat.sources.crawl import _href_work_id
+    cards = parse_listing_pages(read_table(spark, small_dir, "listing_pages")) \
+        .where(F.col("position") > 0).select(_href_work_id(F.col("href")).alias("work_id")) \
+        .where(F.col("work_id").isNotNull()).distinct()
+    usable = parse_work_pages(read_table(spark, small_dir, "work_pages")) \
+        .where(F.col("body").isNotNull()).select("work_id").distinct()
+    pending = pending_work_pages(spark, small_dir)
+    card_ids = {r.work_id for r in cards.collect()}
+    pending_ids = [r.work_id for r in pending.collect()]
+    usable_ids = {r.work_id for r in usable.collect()} & card_ids
+    assert len(pending_ids) == len(set(pending_ids))
+    assert set(pending_ids).isdisjoint(usable_ids) and set(pending_ids) | usable_ids == card_ids
+    assert all(u.endswith("?view_adult=true&show_comments=true&view_full_work=true")
+               for u in (r.url for r in pending.collect()))
