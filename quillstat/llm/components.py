@@ -34,8 +34,8 @@ def components(links: DataFrame) -> DataFrame:
     smallest, and nodes without links, have no row.
     """
     a, b = links.columns
-    state, before = links.where(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).distinct(), None
+    state, before = settled(links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("id"), F.least(a, b).alias("to")).distinct()), None
     while True:
         state = settled(_neighbours_to_lowest(_to_lowest(state)).distinct())
         now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "to"))).first()

@@ -5,13 +5,13 @@ least 80 %. The join loses no link and never lists the pairs of a group:
 
 1. Documents with equal sets count as one. A set whose shingles occur elsewhere too rarely
    to reach the similarity is left out; half of the hash space is enough to tell.
-2. The remaining sets are put in blocks: connected components of the sets that share a
-   shingle among their first ones in hash order (the prefix-filter rule), so that every
-   link lies within a block.
-3. In each block the sets, ordered by how common their shingles are, are stored in a
-   prefix tree. A set walks the tree once, sharing the overlap of common paths; subtrees
-   whose remaining length cannot reach the similarity, or that are already in the set's
-   component, are skipped. A large block is cut into chunks that meet pairwise.
+2. The remaining sets are put in one global order, from rare to common shingles, and then
+   in blocks: connected components of the sets that share one of their first shingles (the
+   prefix-filter rule), so that every link lies within a block.
+3. In each block the ordered sets are stored in a prefix tree. A set is compared with all
+   others in one pass down the tree that shares the overlap of common paths; subtrees whose
+   remaining length cannot reach the similarity, or whose sets all have their component,
+   are skipped. A large block is cut into chunks that meet pairwise.
 
 Edge cases: letters A-Z count as lower case. A text of fewer than five words has one
 shingle, the whole sequence. Null, empty and blank texts have an empty set, link with
@@ -92,45 +92,197 @@ def _common_shingles(docs: DataFrame, shingles: int) -> DataFrame:
     return found_elsewhere(rows).groupBy("unit").agg(F.sum("found").alias("found"))
 
 
-def _full_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """Whole sets as packed hashes, with the first ones that a similar set must share."""
+def _packed_sets(docs: DataFrame) -> DataFrame:
+    """Whole sets, many documents to a row; ``batch`` is the first document's id."""
 
     def build(batches):
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text")))
-            first = [s[:len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) for s in sets]
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array(first, pa.list_(pa.int64()))], ["doc_id", "shingles", "first"])
+                [pa.array([int(ids[0])]), *(pa.array([x.tobytes()], pa.binary()) for x in (
+                    ids, np.array(list(map(len, sets)), np.int64), np.concatenate(sets)))],
+                ["batch", "ids", "sizes", "shingles"])
 
-    return docs.mapInArrow(build, "doc_id long, shingles binary, first array<long>")
+    return docs.mapInArrow(build, "batch long, ids binary, sizes binary, shingles binary")
 
 
-class _Node:
-    """A path of the prefix tree: shingles passed, sets that end here, what follows."""
-
-    __slots__ = ("run", "next", "ends", "most", "least", "member", "joined")
-
-    def __init__(self, run, most, least, member):
-        self.run, self.most, self.least, self.member = run, most, least, member
-        self.next, self.ends, self.joined = {}, [], True
+def _starts(packs: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Sets that can still link, without shingles no other set has.
 
+    ``first`` holds, in order from rare to common shingles, those of which two similar sets
+    must have one in common. Each batch asks once for each distinct shingle.
+    """
+    edges = np.array([-(-(b << 64) // buckets) for b in range(1, buckets)], np.uint64)
+
+    def ask(batches):
+        for batch in batches:
+            for name, blob in zip(*(batch.column(c).to_pylist() for c in ("batch", "shingles"))):
+                keys, times = np.unique(np.frombuffer(blob, np.uint64), return_counts=True)
+                cuts = np.r_[0, np.searchsorted(keys, edges), len(keys)]
+                rows = [(b, name, keys[i:j].astype(np.uint32).tobytes(),
+                         times[i:j].astype(np.uint32).tobytes())
+                        for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:]))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in zip(*rows)], ["bucket", "batch", "keys", "times"])
+
+    def answer(rows: pa.Table) -> pa.Table:
+        sent = rows["keys"].to_pylist()
+        keys = np.frombuffer(b"".join(sent), np.uint32)
+        times = np.frombuffer(b"".join(rows["times"].to_pylist()), np.uint32)
+        _, which = np.unique(keys, return_inverse=True)
+        total = np.bincount(which, times).astype(np.uint32)[which] if len(keys) else times
+        at = np.r_[0, np.cumsum([len(k) // 4 for k in sent])]
+        return pa.table({"batch": rows["batch"], "bucket": rows["bucket"], "times": pa.array(
+            [total[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())})
+
+    def choose(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, sizes = (np.frombuffer(row[c], np.int64) for c in ("ids", "sizes"))
+                own = np.frombuffer(row["shingles"], np.uint64)
+                parts = sorted(row["answers"], key=lambda r: r["bucket"])
+                total = np.frombuffer(b"".join(r["times"] for r in parts), np.uint32)
+                total = total[np.unique(own, return_inverse=True)[1]]
+                out, at = [], np.r_[0, np.cumsum(sizes)]
+                for name, n, i, j in zip(ids.tolist(), sizes.tolist(), at[:-1], at[1:]):
+                    use = total[i:j] > 1
+                    need, left = -(-percent * n // 100), int(use.sum())
+                    if left >= need:
+                        kept = own[i:j][use]
+                        kept = kept[np.lexsort((kept, total[i:j][use]))]
+                        out.append((name, n, kept.tobytes(),
+                                    kept[:left - need + 1].view(np.int64)))
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*out), (
+                            pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                        ["doc_id", "n", "shingles", "first"])
+
+    answers = (packs.select("batch", "shingles")
+               .mapInArrow(ask, "bucket long, batch long, keys binary, times binary")
+               .groupBy("bucket").applyInArrow(answer, "batch long, bucket long, times binary")
+               .groupBy("batch").agg(F.collect_list(F.struct("bucket", "times")).alias("answers")))
+    return packs.join(answers, "batch").mapInArrow(
+        choose, "doc_id long, n long, shingles binary, first array<long>")
+
+
+class PrefixTree:
+    """Ordered sets stored so that equal beginnings share a path.
+
+    ``values`` holds the sets end to end, each ascending, ``at`` where they start and end,
+    ``sizes`` how large each set is with the members left out of ``values``. A node stands
+    for the run of members between two branchings.
+    """
 
-def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    def __init__(self, values: np.ndarray, at: np.ndarray, sizes: np.ndarray):
+        self.values, self.at, self.sizes = values, at, sizes
+        runs = [values[a:b] for a, b in zip(at[:-1], at[1:])]
+        keys = [r.astype(">u4").tobytes() for r in runs]
+        above, depth, source, ends, closed = [-1], [0], [0], [-1], []
+        path, before = [0], None
+        for x in sorted(range(len(runs)), key=keys.__getitem__):
+            shared = 0
+            if before is not None:
+                n = min(len(runs[before]), len(runs[x]))
+                differ = runs[before][:n] != runs[x][:n]
+                shared = int(differ.argmax()) if differ.any() else n
+            below = None
+            while depth[path[-1]] > shared:
+                below = path.pop()
+                if depth[path[-1]] >= shared:
+                    closed.append(below)
+            if below is not None and depth[path[-1]] < shared:  # part the run here
+                above.append(path[-1]), depth.append(shared), source.append(before)
+                ends.append(-1)
+                above[below] = len(above) - 1
+                closed.append(below)
+                path.append(above[below])
+            elif below is not None and closed[-1:] != [below]:
+                closed.append(below)
+            above.append(path[-1]), depth.append(len(runs[x])), source.append(x), ends.append(x)
+            path.append(len(above) - 1)
+            before = x
+        closed += path[::-1]
+        self.left = np.zeros(len(above), np.int64)   # sets below that are still to be found
+        least, most = [1 << 62] * len(above), [0] * len(above)
+        for node in closed:
+            up = above[node]
+            if ends[node] >= 0:
+                self.left[node] += 1
+                least[node] = min(least[node], int(sizes[ends[node]]))
+            if up >= 0:
+                most[node] += depth[node] - depth[up]
+                self.left[up] += self.left[node]
+                least[up], most[up] = min(least[up], least[node]), max(most[up], most[node])
+        self.above, self.ends = above, np.array(ends)
+        self.node_of = {x: node for node, x in enumerate(ends) if x >= 0}
+        self.least, self.most = np.array(least), np.array(most)
+        up, depth = np.array(above), np.array(depth)
+        passed = np.where(up >= 0, depth[up], 0)
+        self.start, self.length = at[np.array(source)] + passed, depth - passed
+        self.below = np.argsort(up, kind="stable")
+        self.first = np.searchsorted(up[self.below], np.arange(len(up) + 1))
+        self.marked = np.zeros(int(values.max()) + 2, np.int64)
+
+    def remove(self, x: int) -> None:
+        """Leave set x out of later searches."""
+        node = self.node_of[x]
+        self.ends[node] = -1
+        while node >= 0:
+            self.left[node] -= 1
+            node = self.above[node]
+
+    def similar(self, x: int, percent: int) -> list[int]:
+        """The sets in the tree whose similarity with set x is at least ``percent``.
+
+        All branches are followed side by side. One ends when even its longest remainder
+        would leave the overlap too small for its smallest set.
+        """
+        own, size = self.values[self.at[x]:self.at[x + 1]], self.sizes[x]
+        self.marked[own] = 1
+        nodes, overlap, found = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+        while len(nodes):
+            first = self.values[np.minimum(self.start[nodes], len(self.values) - 1)]
+            passed = np.where(self.length[nodes] > 0, np.searchsorted(own, first), 0)
+            reach = overlap + np.minimum(len(own) - passed, self.most[nodes])
+            use = (self.left[nodes] > 0) & (
+                (100 + percent) * reach >= percent * (size + self.least[nodes]))
+            nodes, overlap = nodes[use], overlap[use]
+            overlap = overlap + self._hits(self.start[nodes], self.length[nodes])
+            ends = self.ends[nodes]
+            hit = (ends >= 0) & (
+                (100 + percent) * overlap >= percent * (size + self.sizes[ends]))
+            found += ends[hit].tolist()
+            first, many = self.first[nodes], self.first[nodes + 1] - self.first[nodes]
+            nodes = self.below[_ranges(first, many)]
+            overlap = np.repeat(overlap, many)
+        self.marked[own] = 0
+        return found
+
+    def _hits(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        total = np.concatenate(
+            [[0], np.cumsum(self.marked[self.values[_ranges(start, length)]])])
+        to = np.cumsum(length)
+        return total[to] - total[to - length]
+
+
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``start:start + length``, end to end."""
+    to = np.cumsum(length)
+    return np.arange(to[-1] if len(to) else 0) + np.repeat(start - to + length, length)
+
+
+def linked(sets: list[np.ndarray], sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """For each set the first set of its component under the similarity.
 
-    ``sets`` are arrays of distinct hashes. Shingles that one set alone has, and sets left
-    with too few others, are put aside first: they cannot make a link.
+    ``sets`` are arrays of distinct hashes, without some or all of those that no other set
+    has; ``sizes`` counts those too. Hashes that one set alone has, and sets left with too
+    few others, are put aside first: they cannot make a link. A component grows from its
+    first set on, and each of its sets is compared only with sets not found yet.
     """
-    sizes = np.array([len(s) for s in sets])
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    component = np.arange(len(sets))
+    owner = np.repeat(component, [len(s) for s in sets])
     values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     while len(values):
         _, values, times = np.unique(values, return_inverse=True, return_counts=True)
@@ -141,80 +293,33 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
             break
         values, owner = values[keep], owner[keep]
     if not len(values):
-        return np.arange(len(sets))
+        return component
     rank = np.empty(len(times), np.int64)
-    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
     values = rank[values]
     order = np.lexsort((values, owner))
-    values, owner = values[order], owner[order]
-    members, at = np.unique(owner, return_index=True)
-    top = _Node(values[:0], len(values), int(sizes.max()), int(members[0]))
-    for x, a, b in zip(members.tolist(), at, np.r_[at[1:], len(values)]):
-        own, size = values[a:b], int(sizes[x])
-        _walk(top, own, size, x, percent, sizes, parent, root)
-        _store(top, own, size, x, root)
-    return np.array([root(i) for i in range(len(sets))])
-
-
-def _walk(top, own, size, x, percent, sizes, parent, root) -> None:
-    """Link x with every stored set that is similar to it."""
-    todo = [(top, 0, 0)]
-    while todo:
-        node, i, overlap = todo.pop()
-        if node.joined and root(node.member) == root(x):
-            continue
-        reach = overlap + min(len(own) - i, node.most)
-        if (100 + percent) * reach < percent * (size + node.least):
-            continue
-        run = node.run
-        if len(run):
-            j = i + len(run)
-            if j <= len(own) and own[j - 1] == run[-1] and (own[i:j] == run).all():
-                overlap += len(run)
-            else:
-                j = int(np.searchsorted(own, run[-1], "right"))
-                overlap += len(np.intersect1d(own[i:j], run, assume_unique=True))
-            i = j
-        for y in node.ends:
-            if (100 + percent) * overlap >= percent * (size + int(sizes[y])):
-                a, b = root(x), root(y)
-                parent[max(a, b)] = min(a, b)
-        todo += [(n, i, overlap) for n in node.next.values()]
-        if i < len(own) and (same := node.next.get(int(own[i]))):
-            todo.append((same, i, overlap))  # the most alike first: others may then be joined
-
-
-def _store(top, own, size, x, root) -> None:
-    node, i = top, 0
-    while True:
-        node.least = min(node.least, size)
-        node.most = max(node.most, len(own) - i)
-        node.joined = node.joined and root(node.member) == root(x)
-        i += len(node.run)
-        if i == len(own):
-            node.ends.append(x)
-            return
-        after = node.next.get(int(own[i]))
-        if after is None:
-            node.next[int(own[i])] = leaf = _Node(own[i:], len(own) - i, size, x)
-            leaf.ends.append(x)
-            return
-        n = min(len(after.run), len(own) - i)
-        differ = np.flatnonzero(after.run[:n] != own[i:i + n])
-        cut = int(differ[0]) if len(differ) else n
-        if cut < len(after.run):  # part the path where x leaves it
-            upper = _Node(after.run[:cut], after.most, after.least, after.member)
-            upper.joined = after.joined
-            after.run, after.most = after.run[cut:], after.most - cut
-            upper.next[int(after.run[0])] = after
-            node.next[int(own[i])] = after = upper
-        node = after
+    members, at = np.unique(owner[order], return_index=True)
+    tree = PrefixTree(values[order], np.r_[at, len(values)], sizes[members])
+    waiting = np.ones(len(members), bool)
+    for seed in range(len(members)):
+        todo = [seed] if waiting[seed] else []
+        if todo:
+            waiting[seed] = False
+            tree.remove(seed)
+        while todo and tree.left[0]:
+            for y in tree.similar(todo.pop(), percent):
+                waiting[y] = False
+                tree.remove(y)
+                component[members[y]] = members[seed]
+                todo.append(y)
+    return component
 
 
 def _block_links(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("doc_id")
     ids = rows["doc_id"].to_numpy()
-    first = linked([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()])
+    first = linked([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()],
+                   rows["n"].to_numpy())
     use = first != np.arange(len(ids))
     return pa.table({"doc_id": ids[use], "with_id": ids[first[use]]})
 
@@ -230,7 +335,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hopeful = groups.join(common, "f1", "left").where(
         F.coalesce("found", F.lit(0)) >= F.col("n_low") - spare).select(
         F.col("first_id").alias("doc_id"))
-    sets = settled(_full_sets(docs.select("doc_id", "text").join(hopeful, "doc_id"), PERCENT))
+    packs = settled(_packed_sets(docs.select("doc_id", "text").join(hopeful, "doc_id")))
+    candidates = packs.agg(F.sum(F.length("shingles"))).first()[0] or 0
+    sets = settled(_starts(packs, PERCENT, buckets_for(candidates // 8)))
 
     starts = sets.select("doc_id", F.explode("first").alias("shingle"))
     lead = starts.groupBy("shingle").agg(
@@ -239,7 +346,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     in_blocks = blocks.select(F.col("id").alias("doc_id"), F.col("component").alias("block"))
     in_blocks = settled(in_blocks.unionByName(
         in_blocks.select(F.col("block").alias("doc_id"), "block").distinct()))
-    members = sets.select("doc_id", "shingles").join(in_blocks, "doc_id")
+    members = sets.select("doc_id", "n", "shingles").join(in_blocks, "doc_id")
     chunks = members.groupBy("block").agg(
         F.ceil(F.sum(F.length("shingles")) / (8 * CHUNK_SHINGLES)).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")

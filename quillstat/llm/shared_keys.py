@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def _joined(column: list, kind) -> np.ndarray:
 
 
 def _found(rows: pa.Table) -> pa.Table:
-    split = {k: rows.filter(pa.compute.equal(rows["known"], k)).to_pydict()
+    split = {k: rows.filter(pc.equal(rows["known"], k)).to_pydict()
              for k in (True, False)}
     keys = _joined(split[False]["keys"], np.uint32)
     units = _joined(split[False]["units"], np.int64)
