@@ -11,13 +11,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillstat.llm import jaccard, quality
+from quillstat.llm import encoding, jaccard, mixing, passages, quality
 from quillstat.llm.stored import table
 from quillstat.session import checkpoint_root
 
 STAGES = [
     ("quality rules", quality.keep_good),
     ("near duplicates", jaccard.keep_one_each),
+    ("repeated passages", passages.cut_repeats),
+    ("source mix", mixing.mix_documents),
+    ("token ids", encoding.encode_documents),
 ]
 
 
