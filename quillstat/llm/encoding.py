@@ -1,7 +1,7 @@
 """SentencePiece ids with seeded merge dropout, and the texts back from ids.
 
 Byte-pair merges of a word are taken from an agenda, best score first and then leftmost. A
-merge that comes up is skipped when a keyed hash of its place and piece falls below the
+merge that comes up is skipped when a keyed hash of its place and piece says so, at the
 dropout rate. The key depends on the seed and on which of ``VARIANTS`` groups the document
 is in, so documents differ in how they cut the same word, another seed gives another
 segmentation, and a rerun gives the same. Without dropout the ids are the library's own.
@@ -18,6 +18,7 @@ from array import array
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quillstat.llm.pieces import Cache, Vocabulary, default_model, parts
 from quillstat.llm.stored import table
@@ -27,20 +28,23 @@ DROPOUT = 0.1
 SEED = 29
 VARIANTS = 4
 
-_ALL = 2**64 - 1
+_SLOTS = 1 << 16
 _NO_PIECE = float("-inf")
 
 
-def _skipped(key: int, start: int, piece: int, limit: int) -> bool:
-    """Whether the merge into ``piece`` at character ``start`` is left out."""
-    if not limit:
-        return False
-    h = (key ^ (start + 1) * 0x9E3779B97F4A7C15 ^ piece * 0xC2B2AE3D27D4EB4F) & _ALL
-    h = (h ^ h >> 29) * 0xBF58476D1CE4E5B9 & _ALL
-    return ((h ^ h >> 32) * 0x94D049BB133111EB & _ALL) >> 40 < limit
+def skips(dropout: float, seed: int, variant: int) -> bytes | None:
+    """Keyed hash table: 1 where a merge is skipped; None without dropout."""
+    if not dropout:
+        return None
+    return (np.random.default_rng([seed, variant]).random(_SLOTS) < dropout).tobytes()
 
 
-def _merged(word: str, vocabulary: Vocabulary, limit: int, key: int) -> list[str]:
+def _slot(start: int, piece: int) -> int:
+    """Place in the table of the merge into ``piece`` at character ``start``."""
+    return (start * 40503 ^ piece * 7919) & (_SLOTS - 1)
+
+
+def _merged(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
     """Merge a short word; the agenda is a list with the score of each neighbouring pair."""
     score, ids = vocabulary.scores.get, vocabulary.ids
     symbols, starts = list(word), list(range(len(word)))
@@ -48,7 +52,7 @@ def _merged(word: str, vocabulary: Vocabulary, limit: int, key: int) -> list[str
     while agenda and (best := max(agenda)) > _NO_PIECE:
         i = agenda.index(best)
         pair = symbols[i] + symbols[i + 1]
-        if limit and _skipped(key, starts[i], ids[pair], limit):
+        if skip and skip[_slot(starts[i], ids[pair])]:
             agenda[i] = _NO_PIECE
             continue
         symbols[i] = pair
@@ -60,7 +64,7 @@ def _merged(word: str, vocabulary: Vocabulary, limit: int, key: int) -> list[str
     return symbols
 
 
-def _merged_long(word: str, vocabulary: Vocabulary, limit: int, key: int) -> list[str]:
+def _merged_long(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
     """The same merges from a heap, for words where scanning a list would take too long."""
     score, ids, n = vocabulary.scores.get, vocabulary.ids, len(word)
     symbols, after, before = list(word), list(range(1, n + 1)), list(range(-1, n - 1))
@@ -72,7 +76,7 @@ def _merged_long(word: str, vocabulary: Vocabulary, limit: int, key: int) -> lis
         j = after[i]
         if j >= n or not symbols[i] or symbols[i] + symbols[j] != pair:
             continue  # one of the two has been merged since
-        if _skipped(key, i, ids[pair], limit):
+        if skip and skip[_slot(i, ids[pair])]:
             continue
         symbols[i], symbols[j], after[i] = pair, "", after[j]
         if after[i] < n:
@@ -85,11 +89,11 @@ def _merged_long(word: str, vocabulary: Vocabulary, limit: int, key: int) -> lis
     return [s for s in symbols if s]
 
 
-def segment(word: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> list[int]:
+def segment(word: str, vocabulary: Vocabulary, skip: bytes | None = None) -> list[int]:
     """Ids of one part of a text."""
     merge = _merged if len(word) <= 100 else _merged_long
     ids, out = vocabulary.ids, []
-    for symbol in merge(word, vocabulary, int(dropout * 2**24), key):
+    for symbol in merge(word, vocabulary, skip):
         if symbol in ids:
             out.append(ids[symbol])
         else:
@@ -103,9 +107,8 @@ def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = S
     vocabulary = Vocabulary.load(model)
 
     def run(batches):
-        keys = [(seed * 1_000_003 + v + 1) * 0xD6E8FEB86659FD93 & _ALL for v in range(VARIANTS)]
-        caches = [Cache(lambda w, k=k: array("i", segment(w, vocabulary, dropout, k)).tobytes())
-                  for k in keys]
+        caches = [Cache(lambda w, skip=skips(dropout, seed, v): array(
+            "i", segment(w, vocabulary, skip)).tobytes()) for v in range(VARIANTS)]
         for batch in slices(batches, text):
             rows = []
             for name, body in zip(batch.column(key).to_pylist(), batch.column(text).to_pylist()):
@@ -134,7 +137,7 @@ def decoded(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
-    return rows.mapInArrow(run, rows.schema.add(text, "string"))
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField(text, StringType())]))
 
 
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import sentencepiece
 
 #: Cached results per worker and table; a full table starts anew.
-CACHE_SIZE = 150_000
+CACHE_SIZE = 200_000
 
 
 def default_model() -> str:
