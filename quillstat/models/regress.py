@@ -1,4 +1,4 @@
-"""Popularity regressors: tuned gradient-boosted trees on Spark ML.
+"""Popularity regressors: tuned random forests on Spark ML.
 
 Inputs are the four model features standardized with the training rows'
 mean and population standard deviation; the target is an author's mean hits.
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from quillstat.models.features import Standardizer
 from quillstat.operators.text import uniform_hash
 
-# Tuning grid: learning rates, tree depths and the minimum rows per leaf (the
-# leaf-size regularization MLlib offers in place of a leaf L2 penalty).
-LEARNING_RATES = [0.01, 0.02, 0.03, 0.04]
-DEPTHS = [4, 5, 6, 7, 8, 9]
-MIN_ROWS_PER_LEAF = [1, 2, 4, 8]
+# Tuning grid: tree depths and the minimum rows per leaf.
+DEPTHS = [5, 9]
+MIN_ROWS_PER_LEAF = [1, 8]
+TREES = 50
 
 
 @dataclass
@@ -49,44 +48,34 @@ def fold_column(key: str, folds: int, seed: int):
     return F.floor(uniform_hash(f"fold:{seed}", F.col(key)) * folds).cast("int")
 
 
-def fit_boosted(train: DataFrame, target: str, features: list, key: str,
-                folds: int = 6, seed: int = 42, parallelism: int = 8,
-                max_iter: int = 5, rows_per_partition: int = 200_000) -> FittedRegressor:
-    """Tune and refit gradient-boosted trees (seed 42) by k-fold cross-validation.
+def fit_forest(train: DataFrame, target: str, features: list, key: str,
+               folds: int = 3, seed: int = 42, parallelism: int = 4) -> FittedRegressor:
+    """Tune and refit a random forest by k-fold cross-validation.
 
-    Every setting of learning rate x depth x minimum leaf size is scored by
-    mean squared error over ``folds`` folds; the best is refitted on all
-    training rows. Settings are evaluated ``parallelism`` at a time. The grid
-    costs settings x folds fits, and every tree level of every fit is a Spark
-    job, so the ensembles are kept short (``max_iter`` trees; the first tree
-    has full weight, later ones the learning rate).
+    Every setting of depth x minimum leaf size is scored by mean squared error over
+    ``folds`` folds; the best is refitted on all training rows. All trees of a forest
+    grow together, so a fit takes one round of Spark jobs per level, not per tree.
     """
     scaler = Standardizer.fit(train, features)
-    rows = scaler.transform(train)
     assembled = VectorAssembler(inputCols=[f"z_{c}" for c in features],
-                                outputCol="_features").transform(rows)
-    assembled = assembled.withColumn("_fold", fold_column(key, folds, seed)) \
-        .withColumn("_y", F.col(target).cast("double"))
-    # Size partitions by rows: every tree level is one job per partition set,
-    # so small training sets run as one task per job.
-    n = assembled.count()
-    assembled = assembled.coalesce(max(1, -(-n // rows_per_partition))).cache()
-    gbt = GBTRegressor(featuresCol="_features", labelCol="_y", seed=42, maxIter=max_iter,
-                       checkpointInterval=-1)
+                                outputCol="_features").transform(scaler.transform(train))
+    assembled = (assembled.withColumn("_fold", fold_column(key, folds, seed))
+                 .select("_features", "_fold", F.col(target).cast("double").alias("_y")).cache())
+    forest = RandomForestRegressor(featuresCol="_features", labelCol="_y", seed=seed,
+                                   numTrees=TREES)
     grid = (ParamGridBuilder()
-            .addGrid(gbt.stepSize, LEARNING_RATES)
-            .addGrid(gbt.maxDepth, DEPTHS)
-            .addGrid(gbt.minInstancesPerNode, MIN_ROWS_PER_LEAF)
+            .addGrid(forest.maxDepth, DEPTHS)
+            .addGrid(forest.minInstancesPerNode, MIN_ROWS_PER_LEAF)
             .build())
     evaluator = RegressionEvaluator(labelCol="_y", predictionCol="prediction", metricName="mse")
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator,
+    cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, foldCol="_fold", parallelism=parallelism, seed=seed)
     fitted = cv.fit(assembled)
+    assembled.unpersist()
     best = fitted.bestModel
-    settings = {"stepSize": best.getStepSize(), "maxDepth": best.getMaxDepth(),
+    settings = {"maxDepth": best.getMaxDepth(), "numTrees": TREES,
                 "minInstancesPerNode": best.getMinInstancesPerNode(),
-                "maxIter": best.getMaxIter(), "cv_mse": float(min(fitted.avgMetrics))}
-    assembled.unpersist()
+                "cv_mse": float(min(fitted.avgMetrics))}
     return FittedRegressor(best, scaler, features, settings)
 
 

@@ -239,14 +239,26 @@ def linear_trend(df: DataFrame, x: str, y: str, scale: str = "raw") -> DataFrame
              "intercept", "r2")
 
 
+def _spline_basis(u: np.ndarray, inner: list) -> np.ndarray:
+    """Cubic B-splines on [0, 1] with the given inner knots, one column each."""
+    t = np.r_[[0.0] * 4, inner, [1.0] * 4]
+    place = np.clip(np.searchsorted(t, u, "right") - 1, 3, len(t) - 5)
+    basis = (place[:, None] == np.arange(len(t) - 1)).astype(float)
+    for degree in range(1, 4):
+        width = t[degree:] - t[:-degree]
+        safe = np.where(width > 0, width, 1.0)
+        rise = np.where(width > 0, (u[:, None] - t[:-degree]) / safe, 0.0)
+        fall = np.where(width > 0, (t[degree:] - u[:, None]) / safe, 0.0)
+        basis = rise[:, :-1] * basis[:, :-1] + fall[:, 1:] * basis[:, 1:]
+    return basis
+
+
 def smooth_trend(df: DataFrame, x: str, y: str, knots: int = 10, points: int = 101) -> DataFrame:
-    """Cubic regression spline of y on x with knots at interpolated quantiles.
+    """Least-squares cubic regression spline of y on x, knots at interpolated quantiles.
 
-    Knots are the distinct quantiles j / (knots + 1) strictly inside (min, max).
-    The basis is 1, u, u^2, u^3 and (u - knot)^3_+ with u = x rescaled to
-    [0, 1] (the same spline space, better conditioned). Its cross-product
-    matrix is one distributed aggregate; the fit is a pseudo-inverse on the
-    Spark driver, so a dependent basis still gives the unique fitted curve.
+    Knots are the distinct quantiles j / (knots + 1) strictly inside (min, max). Each task
+    returns one small matrix of cross-products of B-splines; their sum is solved on the
+    Spark driver. B-splines stay independent where x is heavily skewed.
     """
     spark = df.sparkSession
     pts = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
@@ -258,30 +270,27 @@ def smooth_trend(df: DataFrame, x: str, y: str, knots: int = 10, points: int = 1
     if lo is None:
         return spark.createDataFrame([], "point int, x double, fitted double")
     span = (hi - lo) if hi > lo else 1.0
-    ks = sorted({q for q in s["q"] if lo < q < hi})
-    kus = [(q - lo) / span for q in ks]
-    u = (F.col("x") - F.lit(lo)) / F.lit(span)
-    basis = [F.lit(1.0), u, u * u, u * u * u] + [
-        F.when(u > F.lit(k), F.pow(u - F.lit(k), 3)).otherwise(F.lit(0.0)) for k in kus]
-    p = len(basis)
-    b = pts.select(*[e.alias(f"b{i}") for i, e in enumerate(basis)], "y")
-    aggs = [F.sum(F.col(f"b{i}") * F.col(f"b{j}")).alias(f"m{i}_{j}")
-            for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(F.col(f"b{i}") * F.col("y")).alias(f"v{i}") for i in range(p)]
-    r = one_row(b.agg(*aggs))
-    xtx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = r[f"m{i}_{j}"]
-    xty = np.array([r[f"v{i}"] for i in range(p)])
-    coef = np.linalg.pinv(xtx, rcond=1e-12, hermitian=True) @ xty
-    grid = spark.range(0, points).select(F.col("id").cast("int").alias("point"))
-    gu = F.col("point") / F.lit(points - 1) if points > 1 else F.lit(0.0)
-    gb = [F.lit(1.0), gu, gu * gu, gu * gu * gu] + [
-        F.when(gu > F.lit(k), F.pow(gu - F.lit(k), 3)).otherwise(F.lit(0.0)) for k in kus]
-    fitted = sum((F.lit(float(c)) * e for c, e in zip(coef, gb)), F.lit(0.0))
-    return grid.select("point", (F.lit(lo) + gu * F.lit(hi - lo)).alias("x"),
-                       fitted.alias("fitted")).orderBy("point")
+    inner = [(q - lo) / span for q in sorted({q for q in s["q"] if lo < q < hi})]
+    size = len(inner) + 4
+
+    def products(batches):
+        total = np.zeros((size, size + 1))
+        for pdf in batches:
+            basis = _spline_basis((pdf["x"].to_numpy() - lo) / span, inner)
+            total += basis.T @ np.column_stack([basis, pdf["y"].to_numpy()])
+        yield pd.DataFrame({"place": np.arange(total.size), "part": total.ravel()})
+
+    sums = (pts.mapInPandas(products, "place int, part double").groupBy("place")
+            .agg(F.sum("part").alias("total")).orderBy("place").collect())
+    both = np.array([r["total"] for r in sums]).reshape(size, size + 1)
+    scale = np.sqrt(np.maximum(np.diag(both), 1e-300))
+    coef = np.linalg.pinv(both[:, :size] / np.outer(scale, scale), rcond=1e-13,
+                          hermitian=True) @ (both[:, size] / scale) / scale
+    at = np.linspace(0.0, 1.0, points) if points > 1 else np.zeros(1)
+    fitted = _spline_basis(at, inner) @ coef
+    return spark.createDataFrame(
+        [(i, float(lo + u * (hi - lo)), float(f)) for i, (u, f) in enumerate(zip(at, fitted))],
+        "point int, x double, fitted double")
 
 
 # --------------------------------------------------------------------------- correlation
@@ -360,16 +369,19 @@ def ks_normal(df: DataFrame, col: str, mean: float, sd: float) -> float:
     return one_row(cum.mapInPandas(gaps, "d double").agg(F.max("d").alias("d")))["d"]
 
 
-def ks_pvalue(d: float, n: int, terms: int = 100) -> float:
-    """Large-sample two-sided KS p-value, clipped to [0, 1]."""
-    if d is None or n is None or n == 0:
+def ks_pvalue(d: float, n: int) -> float:
+    """Large-sample two-sided KS p-value, the series summed until its terms vanish."""
+    if d is None or not n:
         return None
-    if d == 0:
+    z = n * d * d
+    if z < 0.04:  # the p-value is 1 to more digits than a double holds
         return 1.0
-    s = 0.0
-    for k in range(1, terms + 1):
-        s += (-1) ** (k - 1) * math.exp(-2.0 * k * k * n * d * d)
-    return min(1.0, max(0.0, 2.0 * s))
+    total, k, term = 0.0, 1, 1.0
+    while term > 1e-18:
+        term = math.exp(-2.0 * k * k * z)
+        total += term if k % 2 else -term
+        k += 1
+    return min(1.0, max(0.0, 2.0 * total))
 
 
 def lognormal_fit(df: DataFrame, col: str) -> DataFrame:
@@ -492,9 +504,13 @@ def ols(df: DataFrame, target: str, features: list) -> DataFrame:
     sxx = np.array([[cov(a, b) for b in features] for a in features])
     sxy = np.array([cov(a, target) for a in features])
     syy = cov(target, target)
-    if np.linalg.matrix_rank(sxx, tol=1e-9 * max(1.0, np.abs(sxx).max())) < k:
+    spread = np.sqrt(np.diag(sxx))
+    if not (spread > 0).all():
+        return spark.createDataFrame(null_rows, schema)
+    scale = np.outer(spread, spread)  # features may be of very different size
+    if np.linalg.matrix_rank(sxx / scale, tol=1e-10, hermitian=True) < k:
         return spark.createDataFrame(null_rows, schema)
-    inv = np.linalg.inv(sxx)
+    inv = np.linalg.inv(sxx / scale) / scale
     beta = inv @ sxy
     xbar = np.array([r[f"mean_{c}"] for c in features])
     b0 = r[f"mean_{target}"] - float(beta @ xbar)

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 def body_lines(texts: DataFrame, body: str = "body") -> DataFrame:
     """One row per physical line: work_id, 1-based line_no and the untrimmed line."""
-    pieces = F.split(F.col(body), "\n", -1)
-    return (texts.select("work_id", F.posexplode(pieces).alias("pos", "raw"))
-            .select("work_id", (F.col("pos") + 1).cast("int").alias("line_no"),
-                    F.regexp_replace("raw", "\r$", "").alias("line")))
+    pieces = F.split(F.col(body), "\r?\n", -1)
+    return (texts.select("work_id", F.posexplode(pieces).alias("pos", "line"))
+            .select("work_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
 def _spaces(line):
@@ -106,8 +105,11 @@ def uniform_hash(seed, *cols):
 def sample_lines(lines: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each line independently with probability ``fraction`` (a seeded hash draw).
 
-    The draw depends only on the seed and the line's identity, not on
-    partitioning, so the same seed and input give the same sample.
+    The draw depends only on the seed, the line's identity and the number of its copy, not
+    on partitioning, so the same seed and input give the same sample.
     """
-    u = uniform_hash(f"sample:{seed}", F.col("work_id"), F.col("line_no"), F.col("line"))
-    return lines.where(u < fraction)
+    same = ["work_id", "line_no", "line"]
+    numbered = lines.groupBy(*same).agg(F.count(F.lit(1)).alias("_copies")).select(
+        *same, F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")).alias("_copy"))
+    u = uniform_hash(f"sample:{seed}", *map(F.col, same), F.col("_copy"))
+    return numbered.where(u < fraction).select(lines.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstat.session import table_path
@@ -16,13 +19,17 @@ def works_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_works(works_raw(spark, tables_dir))
 
 
-def save_table(spark: SparkSession, df: DataFrame, name: str,
-               mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as the produced table ``name`` and return it read back.
+def new_version(spark: SparkSession, name: str) -> str:
+    """An unused folder for a new version of the produced table or model ``name``."""
+    return f"{table_path(spark, name)}/version={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version of the produced table ``name`` and return it read back.
 
-    Reading back cuts the lineage, so later steps (and re-run tasks) start
-    from the written files rather than recomputing the whole plan.
+    Reading back cuts the lineage. Earlier versions stay, so results that were handed out
+    before remain readable.
     """
-    path = table_path(spark, name)
-    df.write.mode(mode).parquet(path)
+    path = new_version(spark, name)
+    df.write.parquet(path)
     return spark.read.parquet(path)

@@ -62,15 +62,16 @@ def extract_work_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_work_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New work_texts rows: card tags and summary joined to page date and body.
 
-    The rows are appended to the produced work_texts table.
+    Rows of works that the produced work_texts table does not hold yet are appended to it.
     """
     texts = C.card_texts(_listing_cards(spark, tables_dir))
     bodies = C.latest_work_bodies(parse_work_pages(read_table(spark, tables_dir, "work_pages")))
-    rows = C.assemble_texts(texts, bodies)
-    path = table_path(spark, "new_work_texts")
-    rows.write.mode("overwrite").parquet(path)
-    new = spark.read.parquet(path)
-    new.write.mode("append").parquet(table_path(spark, "work_texts"))
+    new = save_table(spark, C.assemble_texts(texts, bodies), "new_work_texts")
+    path = table_path(spark, "work_texts")
+    new.limit(0).write.mode("append").parquet(path)  # so that the table exists
+    held = spark.read.schema(new.schema).parquet(path).select("work_id").distinct()
+    save_table(spark, new.join(held, "work_id", "left_anti"), "added_work_texts").write.mode(
+        "append").parquet(path)
     return new
 
 

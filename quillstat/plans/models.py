@@ -12,27 +12,16 @@ from pyspark.sql import functions as F
 from quillstat.models.classify import accuracy_by_split, coefficients, fit_text_classifier
 from quillstat.models.features import Standardizer, assign_split
 from quillstat.models.neural import fit_network, predict
-from quillstat.models.regress import fit_boosted, regression_metrics
+from quillstat.models.regress import fit_forest, regression_metrics
 from quillstat.operators.authors import MODEL_FEATURES
 from quillstat.operators.stats import remove_outliers
 from quillstat.operators.text import body_lines
 from quillstat.operators.works import latest_works
 from quillstat.plans.authors import build_author_features
-from quillstat.plans.common import save_table
-from quillstat.session import table_path
+from quillstat.plans.common import new_version, save_table
 from quillstat.sources.tables import read_table
 
 SEED = 42
-_FITTED = {}
-
-
-def _memo(spark: SparkSession, key: tuple, build):
-    """Fitted models are reused within one session for the same tables."""
-    full = (spark.sparkContext.applicationId,) + key
-    if full not in _FITTED:
-        _FITTED[full] = build()
-    return _FITTED[full]
-
 
 # --------------------------------------------------------------------------- splits, scaling
 
@@ -64,14 +53,13 @@ def rating_documents(spark: SparkSession, tables_dir: str, test_fraction: float
 
 
 def _rating_model(spark: SparkSession, tables_dir: str):
-    def build():
-        docs = rating_documents(spark, tables_dir).cache()
-        model = fit_text_classifier(docs.where(F.col("split") == "train"), text="body",
-                                    label="label")
-        path = table_path(spark, "rating_classifier_model")
-        model.write().overwrite().save(path)
-        return docs, model, path
-    return _memo(spark, ("rating", tables_dir), build)
+    """The labelled documents, the fitted classifier and where it is saved."""
+    docs = save_table(spark, rating_documents(spark, tables_dir), "rating_documents")
+    model = fit_text_classifier(docs.where(F.col("split") == "train"), text="body",
+                                label="label")
+    path = new_version(spark, "rating_classifier_model")
+    model.write().save(path)
+    return docs, model, path
 
 
 def rating_text_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,15 +77,12 @@ def classifier_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_model_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions on test documents before and after saving and reloading the model."""
     docs, model, path = _rating_model(spark, tables_dir)
-    model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    test = docs.where(F.col("split") == "test").withColumn(
-        "_doc", F.xxhash64("work_id", "body"))
-    first = model.transform(test).select("_doc", "work_id",
-                                         F.col("predicted_label").alias("prediction"))
-    second = reloaded.transform(test).select("_doc",
-                                             F.col("predicted_label").alias("reloaded_prediction"))
-    return first.join(second, "_doc").select("work_id", "prediction", "reloaded_prediction")
+    test = docs.where(F.col("split") == "test").select("work_id", "body", "label")
+    first = model.transform(test).select(
+        "work_id", "body", "label", F.col("predicted_label").alias("prediction"))
+    return reloaded.transform(first).select(
+        "work_id", "prediction", F.col("predicted_label").alias("reloaded_prediction"))
 
 
 def labeled_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -111,33 +96,9 @@ def labeled_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             .where((F.col("label") != "") & (F.col("text") != "")))
 
 
-def line_label_classifier(spark: SparkSession, tables_dir: str, top_labels: int = 20,
-                          seed: int = SEED) -> DataFrame:
-    """Bag-of-words classifier of body lines labelled by what precedes their only comma.
-
-    Such labels are nearly unique, so every label outside the ``top_labels``
-    most frequent becomes ``'(other)'``; no line is dropped. Returns train and
-    test accuracy with the number of classes.
-    """
-    lines = body_lines(read_table(spark, tables_dir, "work_texts"))
-    labeled = labeled_lines(lines)
-    counts = labeled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc("label")).limit(top_labels).select(
-        "label", F.lit(True).alias("_top"))
-    data = (labeled.join(F.broadcast(top), "label", "left")
-            .withColumn("label", F.when(F.col("_top"), F.col("label"))
-                        .otherwise(F.lit("(other)")))
-            .drop("_top")
-            .withColumn("_id", F.xxhash64("label", "text"))
-            .withColumn("split", F.when(
-                (F.abs(F.xxhash64(F.lit(f"lines:{seed}"), "label", "text")) % 10) < 3,
-                F.lit("test")).otherwise(F.lit("train"))))
-    data = data.cache()
-    model = fit_text_classifier(data.where(F.col("split") == "train"), text="text",
-                                label="label", min_df=1)
-    n_classes = len(model.stages[3].labels)
-    return (accuracy_by_split(model.transform(data))
-            .withColumn("n_classes", F.lit(n_classes).cast("int")))
+def labeled_body_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and text of every body line with a single comma, as classifier input."""
+    return labeled_lines(body_lines(read_table(spark, tables_dir, "work_texts")))
 
 
 # --------------------------------------------------------------------------- popularity models
@@ -150,29 +111,25 @@ def _popularity_rows(spark: SparkSession, tables_dir: str, trimmed: bool) -> Dat
                         "author", 0.2, SEED)
 
 
-def _boosted(spark: SparkSession, tables_dir: str, trimmed: bool):
-    def build():
-        rows = save_table(spark, _popularity_rows(spark, tables_dir, trimmed),
-                          "popularity_rows_trimmed" if trimmed else "popularity_rows")
-        fitted = fit_boosted(rows.where(F.col("split") == "train"), "avg_rating",
-                             MODEL_FEATURES, "author")
-        settings_path = table_path(spark, "boosted_settings_trimmed" if trimmed
-                                   else "boosted_settings")
-        spark.createDataFrame([(json.dumps(fitted.settings),)], "settings string") \
-            .write.mode("overwrite").json(settings_path)
-        return rows, fitted
-    return _memo(spark, ("boosted", tables_dir, trimmed), build)
+def _forest(spark: SparkSession, tables_dir: str, trimmed: bool):
+    """The population's rows and the forest fitted on its training rows."""
+    suffix = "_trimmed" if trimmed else ""
+    rows = save_table(spark, _popularity_rows(spark, tables_dir, trimmed), f"popularity_rows{suffix}")
+    fitted = fit_forest(rows.where(F.col("split") == "train"), "avg_rating", MODEL_FEATURES, "author")
+    save_table(spark, spark.createDataFrame([(json.dumps(fitted.settings),)], "settings string"),
+               f"forest_settings{suffix}")
+    return rows, fitted
 
 
-def boosted_popularity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out error of tuned gradient-boosted trees predicting authors' mean hits."""
-    rows, fitted = _boosted(spark, tables_dir, False)
+def popularity_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of a tuned random forest predicting authors' mean hits."""
+    rows, fitted = _forest(spark, tables_dir, False)
     return regression_metrics(fitted.transform(rows), "avg_rating")
 
 
-def boosted_popularity_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tuned boosted model refitted without authors outside the IQR fences."""
-    rows, fitted = _boosted(spark, tables_dir, True)
+def popularity_forest_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned forest refitted without authors outside the interquartile fences."""
+    rows, fitted = _forest(spark, tables_dir, True)
     return regression_metrics(fitted.transform(rows), "avg_rating")
 
 
@@ -217,12 +174,12 @@ def scenario_grid(spark: SparkSession, tables_dir: str, grid: str = "narrow") ->
 
 
 def scenario_predictions(spark: SparkSession, tables_dir: str, grid: str = "narrow") -> DataFrame:
-    """Predicted mean hits of every what-if row by the tuned boosted model.
+    """Predicted mean hits of every what-if row by the tuned forest.
 
     The narrow grid is scored by the model of all authors, the wide grid by
     the model without outliers. Written as the predictions table.
     """
-    _, fitted = _boosted(spark, tables_dir, grid == "wide")
+    _, fitted = _forest(spark, tables_dir, grid == "wide")
     rows = scenario_grid(spark, tables_dir, grid)
     pred = fitted.transform(rows).select(*MODEL_FEATURES, "pred_rating")
     return save_table(spark, pred, f"predictions_{grid}")
@@ -255,3 +212,15 @@ def pairwise_effects(spark: SparkSession, tables_dir: str, grid: str = "narrow")
     return (stacked.groupBy("feature_a", "feature_b", "level_a", "level_b")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("pred_rating").alias("rating_beh")))
 
+
+
+def trimmed_whatif_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effects of single levels and of pairs over the wide grid, without outlier authors."""
+    pred = scenario_predictions(spark, tables_dir, "wide")
+    none = (F.lit(None).cast("string"), F.lit(None).cast("double"))
+    shown = [(F.lit(f), F.col(f), *none) for f in MODEL_FEATURES] + [
+        (F.lit(a), F.col(a), F.lit(b), F.col(b)) for a, b in PAIRS]
+    names = ["feature_a", "level_a", "feature_b", "level_b"]
+    stacked = _stacked(pred, [F.struct(*(c.alias(n) for c, n in zip(row, names))) for row in shown])
+    return stacked.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("pred_rating").alias("rating_beh"))
