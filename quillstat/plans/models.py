@@ -80,9 +80,10 @@ def text_model_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     reloaded = PipelineModel.load(path)
     test = docs.where(F.col("split") == "test").select("work_id", "body", "label")
     first = model.transform(test).select(
-        "work_id", "body", "label", F.col("predicted_label").alias("prediction"))
+        "work_id", "body", "label", F.col("predicted_label").alias("first_label"))
     return reloaded.transform(first).select(
-        "work_id", "prediction", F.col("predicted_label").alias("reloaded_prediction"))
+        "work_id", F.col("first_label").alias("prediction"),
+        F.col("predicted_label").alias("reloaded_prediction"))
 
 
 def labeled_lines(lines: DataFrame, line: str = "line") -> DataFrame:
