@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quillstat.llm.pieces import Cache, Vocabulary, default_model, parts
+from quillstat.llm.pieces import CACHE_SIZE, Vocabulary, default_model, parts
 from quillstat.llm.stored import table
 from quillstat.llm.words import slices
 
@@ -28,8 +30,10 @@ DROPOUT = 0.1
 SEED = 29
 VARIANTS = 4
 
+WIDTHS = (8, 12, 20, 40)  # longest words merged side by side
+ROWS = 1 << 14            # words merged at a time
+
 _SLOTS = 1 << 16
-_NO_PIECE = float("-inf")
 
 
 def skips(dropout: float, seed: int, variant: int) -> bytes | None:
@@ -39,33 +43,90 @@ def skips(dropout: float, seed: int, variant: int) -> bytes | None:
     return (np.random.default_rng([seed, variant]).random(_SLOTS) < dropout).tobytes()
 
 
-def _slot(start: int, piece: int) -> int:
+def _slot(start, piece):
     """Place in the table of the merge into ``piece`` at character ``start``."""
     return (start * 40503 ^ piece * 7919) & (_SLOTS - 1)
 
 
-def _merged(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
-    """Merge a short word; the agenda is a list with the score of each neighbouring pair."""
-    score, ids = vocabulary.scores.get, vocabulary.ids
-    symbols, starts = list(word), list(range(len(word)))
-    agenda = [score(a + b, _NO_PIECE) for a, b in zip(symbols, symbols[1:])]
-    while agenda and (best := max(agenda)) > _NO_PIECE:
-        i = agenda.index(best)
-        pair = symbols[i] + symbols[i + 1]
-        if skip and skip[_slot(starts[i], ids[pair])]:
-            agenda[i] = _NO_PIECE
-            continue
-        symbols[i] = pair
-        del symbols[i + 1], starts[i + 1], agenda[i]
-        if i < len(agenda):
-            agenda[i] = score(pair + symbols[i + 1], _NO_PIECE)
-        if i:
-            agenda[i - 1] = score(symbols[i - 1] + pair, _NO_PIECE)
-    return symbols
+@dataclass
+class Merges:
+    """Which two symbols make which piece, for merging many words side by side.
+
+    A symbol is a piece's number; ``len(rank) - 1`` stands for any character that is no piece.
+    """
+
+    pairs: np.ndarray    # left symbol * number of symbols + right symbol, sorted
+    made: np.ndarray     # the piece that each pair makes
+    rank: np.ndarray     # order of the pieces by score, from 1; equal scores are equal
+    symbols: np.ndarray  # symbol of each code point
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> Merges:
+        ids, none = vocabulary.ids, max(vocabulary.ids.values()) + 1
+        pairs = {ids[w[:k]] * (none + 1) + ids[w[k:]]: piece for w, piece in ids.items()
+                 for k in range(1, len(w)) if w[:k] in ids and w[k:] in ids}
+        keys = np.array(sorted(pairs), np.int64)
+        rank = np.zeros(none + 1, np.int32)
+        rank[[ids[w] for w in vocabulary.scores]] = 1 + np.unique(
+            list(vocabulary.scores.values()), return_inverse=True)[1]
+        symbols = np.full(0x110000, none, np.int32)
+        for w, piece in ids.items():
+            if len(w) == 1:
+                symbols[ord(w)] = piece
+        return cls(keys, np.array([pairs[k] for k in keys.tolist()], np.int32), rank, symbols)
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each two symbols make, or the symbol for none."""
+        none = len(self.rank) - 1
+        pair = left.astype(np.int64) * (none + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.made[at], none)
+
+
+def _merged_all(chars: np.ndarray, merges: Merges, skip: np.ndarray | None) -> np.ndarray:
+    """Merge one word per row, the best pair of every row at a time.
+
+    ``chars`` holds symbols, and -1 after a word's end. Returned are the pieces at the places
+    where they start, and -1 elsewhere.
+    """
+    n, width = chars.shape
+    none = len(merges.rank) - 1
+    symbols = np.full((n, width + 2), -1, np.int32)  # an edge on both sides
+    symbols[:, 1:-1] = chars
+    width += 2
+    flat = symbols.reshape(-1)
+    after = np.tile(np.arange(1, width + 1, dtype=np.int32), n)
+    before = after - 2
+    pieces = np.full(flat.shape, none, np.int32)  # made by the symbol here and the next one
+    both = np.flatnonzero((flat[:-1] >= 0) & (flat[1:] >= 0))
+    pieces[both] = merges.joined(flat[both], flat[both + 1])
+    agenda, rows = merges.rank[pieces].reshape(n, width), np.arange(n) * width
+    while len(rows):
+        at = agenda.argmax(axis=1)  # the leftmost of the best
+        going = agenda[np.arange(len(rows)), at] > 0
+        if not going.all():
+            agenda, rows, at = agenda[going], rows[going], at[going]
+        line, here = np.arange(len(rows)), rows + at
+        piece = pieces[here]
+        agenda[line, at] = 0
+        if skip is not None:
+            kept = skip[_slot(at - 1, piece.astype(np.int64))] == 0
+            line, here, at, piece = line[kept], here[kept], at[kept], piece[kept]
+        start, gone = here - at, after[here]
+        flat[here], flat[start + gone] = piece, -1
+        agenda[line, gone] = 0
+        right, left = after[start + gone], before[here]
+        after[here], before[start + right] = right, at
+        for a, b in ((at, right), (left, at)):
+            one, two = flat[start + a], flat[start + b]
+            new = np.where((one >= 0) & (two >= 0), merges.joined(one, two), none)
+            pieces[start + a] = new
+            agenda[line, a] = merges.rank[new]
+    return symbols[:, 1:-1]
 
 
-def _merged_long(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
-    """The same merges from a heap, for words where scanning a list would take too long."""
+def _merged(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
+    """Merge one word of any length; the agenda is a heap."""
     score, ids, n = vocabulary.scores.get, vocabulary.ids, len(word)
     symbols, after, before = list(word), list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = [(-s, i, word[i:i + 2]) for i in range(n - 1)
@@ -91,9 +152,8 @@ def _merged_long(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[
 
 def segment(word: str, vocabulary: Vocabulary, skip: bytes | None = None) -> list[int]:
     """Ids of one part of a text."""
-    merge = _merged if len(word) <= 100 else _merged_long
     ids, out = vocabulary.ids, []
-    for symbol in merge(word, vocabulary, skip):
+    for symbol in _merged(word, vocabulary, skip):
         if symbol in ids:
             out.append(ids[symbol])
         else:
@@ -101,20 +161,59 @@ def segment(word: str, vocabulary: Vocabulary, skip: bytes | None = None) -> lis
     return out
 
 
+def segment_all(words: list[str], vocabulary: Vocabulary, merges: Merges,
+                skip: bytes | None = None) -> dict[str, bytes]:
+    """Ids of many parts of texts, as 32-bit numbers.
+
+    Words of similar length are merged side by side; words with characters that are no
+    pieces, and very long ones, one by one. Both ways give the same ids.
+    """
+    out: dict[str, bytes] = {}
+    table = None if skip is None else np.frombuffer(skip, np.uint8)
+    words = sorted(words, key=len)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    low = 0
+    for width in WIDTHS:
+        high = int(np.searchsorted(sizes, width, "right"))
+        for first in range(low, high, ROWS):
+            some = words[first:min(first + ROWS, high)]
+            size = sizes[first:first + len(some)]
+            inside = np.arange(width) < size[:, None]
+            chars = np.full(inside.shape, -1, np.int32)
+            chars[inside] = merges.symbols[np.frombuffer("".join(some).encode("utf-32-le"), np.uint32)]
+            plain = (chars != len(merges.rank) - 1).all(axis=1)
+            found = _merged_all(chars[plain], merges, table)
+            ends = (4 * np.cumsum((found >= 0).sum(axis=1))).tolist()
+            raw = found[found >= 0].tobytes()
+            out.update(zip(compress(some, plain), map(raw.__getitem__, map(slice, [0, *ends], ends))))
+            for word in compress(some, ~plain):
+                out[word] = array("i", segment(word, vocabulary, skip)).tobytes()
+        low = high
+    for word in words[low:]:
+        out[word] = array("i", segment(word, vocabulary, skip)).tobytes()
+    return out
+
+
 def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED,
             key: str = "doc_id", text: str = "text") -> DataFrame:
     """Ids per row: ``key``, ``ids``."""
     vocabulary = Vocabulary.load(model)
+    merges = Merges.of(vocabulary)
 
     def run(batches):
-        caches = [Cache(lambda w, skip=skips(dropout, seed, v): array(
-            "i", segment(w, vocabulary, skip)).tobytes()) for v in range(VARIANTS)]
+        tables = [skips(dropout, seed, v) for v in range(VARIANTS)]
+        known: list[dict[str, bytes]] = [{} for _ in tables]
         for batch in slices(batches, text):
-            rows = []
-            for name, body in zip(batch.column(key).to_pylist(), batch.column(text).to_pylist()):
-                found = caches[hash(name) % VARIANTS if isinstance(name, int) else 0]
-                rows.append(None if body is None else b"".join(
-                    map(found.__getitem__, parts(" " + body))) if body else b"")
+            variants = [name % VARIANTS if isinstance(name, int) else 0
+                        for name in batch.column(key).to_pylist()]
+            cut = [parts(" " + body) if body else (None if body is None else []) for body in batch.column(text).to_pylist()]
+            for v, found in enumerate(known):
+                if len(found) > CACHE_SIZE:
+                    found.clear()
+                new = set().union(*(c for c, own in zip(cut, variants) if c and own == v))
+                found.update(segment_all(list(new.difference(found)), vocabulary, merges, tables[v]))
+            rows = [None if c is None else b"".join(map(known[v].__getitem__, c))
+                    for c, v in zip(cut, variants)]
             sizes = np.cumsum([0, *(len(r or b"") // 4 for r in rows)])
             values = pa.array(np.frombuffer(b"".join(r or b"" for r in rows), np.int32))
             ids = pa.ListArray.from_arrays(

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -24,10 +25,15 @@ def test_no_dropout_equals_library(vocabulary):
         assert own == library.encode(text)
 
 
-def test_short_and_long_merging_agree(vocabulary):
-    skip = encoding.skips(0.3, 1, 0)
-    for word in " internationalisation thinking there rerere".split(" ") + ["é1é2", " a"]:
-        assert encoding._merged(word, vocabulary, skip) == encoding._merged_long(word, vocabulary, skip)
+def test_merging_side_by_side_equals_one_by_one(vocabulary):
+    words = {w for t in TEXTS for w in parts(" " + t)} | {
+        " internationalisation", "rerere", "é1é2", " a", "a", " ", "\n", "aaaaaaaa", "😀", " x日", "ab" * 30}
+    words |= {w[:k] for w in (" counterrevolutionaries", " misunderstandings,") for k in range(1, len(w))}
+    merges = encoding.Merges.of(vocabulary)
+    for skip in (None, encoding.skips(0.3, 1, 0), encoding.skips(0.9, 1, 1)):
+        found = encoding.segment_all(list(words), vocabulary, merges, skip)
+        assert {w: np.frombuffer(ids, np.int32).tolist() for w, ids in found.items()} == {
+            w: encoding.segment(w, vocabulary, skip) for w in words}
 
 
 def test_round_trip_and_variety(spark):
