@@ -32,6 +32,7 @@ VARIANTS = 4
 
 WIDTHS = (8, 12, 20, 40)  # longest words merged side by side
 ROWS = 1 << 14            # words merged at a time
+DECODED = 1 << 20         # ids decoded at a time
 
 _SLOTS = 1 << 16
 
@@ -226,15 +227,23 @@ def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = S
 
 def decoded(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """All columns of ``rows`` and the text that its ids stand for."""
-    vocabulary = Vocabulary.load(model)
+    texts = Vocabulary.load(model).texts
+    letters, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
+    starts = np.cumsum(sizes) - sizes
+
+    def spelled(pieces: np.ndarray) -> bytes:
+        """The bytes of some pieces, end to end."""
+        size = sizes[pieces]
+        shift = starts[pieces] - np.cumsum(size) + size
+        return letters[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
 
     def run(batches):
         for batch in batches:
-            column = batch.column(ids)
-            texts = [None if row is None else b"".join(
-                map(vocabulary.texts.__getitem__, row))[1:].decode() for row in column.to_pylist()]
+            found = [None if not row.is_valid else b"".join(
+                spelled(row.values[k:k + DECODED].to_numpy()) for k in range(0, len(row.values), DECODED)
+            )[1:].decode() for row in batch.column(ids)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
+                [*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
 
     return rows.mapInArrow(run, StructType([*rows.schema, StructField(text, StringType())]))
 
