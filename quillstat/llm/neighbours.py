@@ -25,7 +25,8 @@ NEAREST = 20
 LINES = 64
 COLLISIONS = 31
 WIDTHS = (0.25, 0.5, 1.0)  # half windows, in lengths of the longest vector
-BLOCK = 8192
+BLOCK = 8192        # vectors compared with one another by one task at a time
+MOST_TASKS = 20_000  # beyond, a task takes several pairs of blocks
 SEED = 5
 
 
@@ -37,8 +38,8 @@ def usable(vectors: DataFrame, vec: str = "embedding") -> DataFrame:
         F.col("v").isNotNull() & fine & F.exists("v", lambda x: x != 0))
 
 
-def _packed(vectors: DataFrame, block: int) -> DataFrame:
-    """Rows of up to ``block`` vectors of one length: ``dim``, ``ids``, ``data``."""
+def _packed(vectors: DataFrame, blocks: int) -> DataFrame:
+    """Deal vectors evenly into blocks, a row for each length in it: ``block``, ``dim``, ``ids``, ``data``."""
 
     def pack(batches):
         for batch in batches:
@@ -47,14 +48,13 @@ def _packed(vectors: DataFrame, block: int) -> DataFrame:
             sizes = np.diff(column.offsets.to_numpy())
             for dim in np.unique(sizes):
                 rows = np.flatnonzero(sizes == dim)
-                data = column.take(pa.array(rows)).flatten().to_numpy().reshape(-1, dim)
-                for at in range(0, len(rows), block):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(dim)], pa.int32()),
-                         pa.array([ids[rows[at:at + block]].tobytes()]),
-                         pa.array([data[at:at + block].tobytes()])], ["dim", "ids", "data"])
+                data = column.take(pa.array(rows)).flatten().to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(dim)], pa.int32()), pa.array([ids[rows].tobytes()]),
+                     pa.array([data.tobytes()])], ["dim", "ids", "data"])
 
-    return vectors.mapInArrow(pack, "dim int, ids binary, data binary")
+    return vectors.repartition(blocks).mapInArrow(pack, "dim int, ids binary, data binary").select(
+        F.spark_partition_id().alias("block"), "*")
 
 
 class CollisionIndex:
@@ -97,8 +97,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame
     vectors = settled(usable(vectors))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     longest = vectors.agg(F.max(length)).first()[0] or 1.0
-    queries = settled(_packed(vectors.where(is_query), BLOCK)).select(
-        "dim", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+    asked = vectors.where(is_query)
+    blocks, q_blocks = (max(1, -(-v.count() // BLOCK)) for v in (vectors, asked))
+    # every block of queries meets every block of vectors, each pair in a place of its own
+    tasks = min(blocks * q_blocks, MOST_TASKS)
+    places = ["block", "q_block", "dim"]
+    queries = _packed(asked, q_blocks).select(
+        F.col("block").alias("q_block"), "dim", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).repartition(tasks, *places)
+    indexed = _packed(vectors, blocks).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("q_block")).repartition(tasks, *places)
 
     def search(batches):
         for batch in batches:
@@ -112,7 +120,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame
                     ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (_packed(vectors, BLOCK).join(queries, "dim")
+    return (indexed.join(queries, places)
             .mapInArrow(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
