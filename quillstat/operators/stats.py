@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.operators.ranking import weighted_cumulative
+from quillstat.operators.ranking import global_positions, weighted_cumulative
 
 QUANTILE_PROBS = (0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9)
 
@@ -44,6 +44,27 @@ def quantiles(df: DataFrame, col: str, probs=QUANTILE_PROBS) -> DataFrame:
             .select(F.col("prob").cast("double"), F.col("value").cast("double")))
 
 
+def spread_quantiles(df: DataFrame, col, probs, by=None) -> dict:
+    """Interpolated quantiles per value of ``by``, for values that are nearly all distinct.
+
+    The rows are sorted over many tasks and only those next to a quantile are fetched, so
+    no task holds a whole group. ``by`` must have few values; without it the only key is
+    None. Groups without a value are left out.
+    """
+    group = F.lit(None).cast("string") if by is None else F.col(by) if isinstance(by, str) else by
+    value = (F.col(col) if isinstance(col, str) else col).cast("double")
+    ranked = global_positions(
+        df.select(group.alias("_by"), value.alias("_x"), F.xxhash64(*df.columns).alias("_tie"))
+        .where(F.col("_x").isNotNull()), ["_by", "_x", "_tie"])
+    groups = ranked.groupBy("_by").agg(F.min("pos").alias("first"), F.count("*").alias("n")).collect()
+    places = {g["_by"]: [(g["first"] + math.floor(p * (g["n"] - 1)), p * (g["n"] - 1) % 1) for p in probs]
+              for g in groups}
+    wanted = {at + k for found in places.values() for at, _ in found for k in (0, 1)}
+    values = {r["pos"]: r["_x"] for r in ranked.where(F.col("pos").isin(list(wanted))).collect()}
+    return {g: [(1 - part) * values[at] + part * values[at + 1] if part else values[at]
+                for at, part in found] for g, found in places.items()}
+
+
 def approx_quantiles(df: DataFrame, col: str, probs=QUANTILE_PROBS,
                      rel_error: float = 0.0005) -> DataFrame:
     """Quantiles that are actual values, with rank error at most ``rel_error * N``.
@@ -61,19 +82,25 @@ def approx_quantiles(df: DataFrame, col: str, probs=QUANTILE_PROBS,
 
 
 def profile(df: DataFrame, cols: list) -> DataFrame:
-    """Per column: min, quartiles, mean, max, row count and missing count, in one pass."""
+    """Per column: min, quartiles, mean, max, row count and missing count."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])).alias("c")).select("c.*")
+    quarters = spread_quantiles(stacked, "x", (0.25, 0.5, 0.75), "column")
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.min(x).alias(f"min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
                  F.avg(x).alias(f"mean{i}"), F.max(x).alias(f"max{i}"),
                  F.count_if(F.col(c).isNull()).alias(f"miss{i}")]
     wide = df.agg(*aggs)
+
+    def quarter(c, k):
+        return F.lit(quarters[c][k] if c in quarters else None).cast("double")
+
     rows = F.array(*[F.struct(
         F.lit(c).alias("column"), F.col(f"min{i}").alias("min"),
-        F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-        F.col(f"mean{i}").alias("mean"), F.col(f"q{i}")[2].alias("q3"),
+        quarter(c, 0).alias("q1"), quarter(c, 1).alias("median"),
+        F.col(f"mean{i}").alias("mean"), quarter(c, 2).alias("q3"),
         F.col(f"max{i}").alias("max"), F.col("_n").alias("n_rows"),
         F.col(f"miss{i}").cast("bigint").alias("n_missing")) for i, c in enumerate(cols)])
     return wide.select(F.inline(rows))
@@ -164,10 +191,10 @@ def kde_bandwidth(df: DataFrame, col: str) -> dict:
     """
     x = F.col(col).cast("double")
     s = one_row(df.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"),
-                       F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
                        F.min(x).alias("lo"), F.max(x).alias("hi")))
     n, sd = s["n"], s["sd"]
-    iqr = (s["q"][1] - s["q"][0]) if s["q"] else None
+    quarters = spread_quantiles(df, col, (0.25, 0.75)).get(None)
+    iqr = quarters[1] - quarters[0] if quarters else None
     cands = [v for v in (sd, (iqr / 1.34) if iqr is not None else None) if v is not None]
     lo_v = min(cands) if cands else 0.0
     if not lo_v or math.isnan(lo_v):
@@ -537,8 +564,7 @@ def ols(df: DataFrame, target: str, features: list) -> DataFrame:
 
 def remove_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Rows inside [q1 - k IQR, q3 + k IQR], both ends inclusive (interpolated quartiles)."""
-    q = one_row(df.agg(F.percentile(F.col(col).cast("double"),
-                                    F.array(F.lit(0.25), F.lit(0.75))).alias("q")))["q"]
+    q = spread_quantiles(df, col, (0.25, 0.75)).get(None)
     if q is None:
         return df
     iqr = q[1] - q[0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quillstat.operators import authors as A
 from quillstat.operators.ranking import ntile_profile
+from quillstat.operators.stats import spread_quantiles
 from quillstat.operators.works import merge_works_texts
 from quillstat.plans.common import save_table, works_raw, works_typed
 from quillstat.sources.tables import read_table
@@ -131,7 +132,9 @@ def frequent_poster_popularity(spark: SparkSession, tables_dir: str) -> DataFram
     """Mean and median hits of authors posting at least monthly versus the rest."""
     authors = build_author_features(spark, tables_dir)
     grp = F.when(F.col("avg_posts_year") >= 12, F.lit("frequent")).otherwise(F.lit("occasional"))
-    return (authors.groupBy(grp.alias("grp"))
+    authors = authors.select("author", "avg_rating", grp.alias("grp"))
+    medians = [(g, m) for g, (m,) in spread_quantiles(authors, "avg_rating", (0.5,), "grp").items()]
+    return (authors.groupBy("grp")
             .agg(F.count(F.lit(1)).alias("n_authors"),
-                 F.avg("avg_rating").alias("mean_avg_rating"),
-                 F.median("avg_rating").cast("double").alias("median_avg_rating")))
+                 F.avg("avg_rating").alias("mean_avg_rating"))
+            .join(spark.createDataFrame(medians, "grp string, median_avg_rating double"), "grp", "left"))

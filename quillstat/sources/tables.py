@@ -149,8 +149,9 @@ def compact(spark: SparkSession, src: str, dst: str, files: int = 1,
     """Rewrite every part file of folder ``src`` as at most ``files`` files in ``dst``.
 
     A bag union of all parts; rows and multiplicities are unchanged and the
-    source is left as it is. ``coalesce`` merges partitions without a shuffle.
+    source is left as it is. The parts are read side by side; raise ``files`` with the
+    size of the table, since each file is written by one task.
     """
     df = spark.read.format(fmt).load(src)
-    df.coalesce(max(1, files)).write.mode("overwrite").format(fmt).save(dst)
+    df.repartition(max(1, files)).write.mode("overwrite").format(fmt).save(dst)
     return spark.read.format(fmt).load(dst)

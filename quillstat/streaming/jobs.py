@@ -55,7 +55,7 @@ def _run(query_builder, checkpoint: str):
 
 
 def run_listing_extract(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1000) -> DataFrame:
     """Extract works from listing pages landing in ``source``; newest card per work.
 
     Cards with an error go to ``<target>_quarantine`` (appended once per
@@ -88,7 +88,7 @@ def run_listing_extract(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def run_work_text_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1000) -> DataFrame:
     """Extract bodies from work pages landing in ``source``; latest good page per work.
 
     Pages without a publish date or body go to ``<target>_quarantine`` and
@@ -114,7 +114,7 @@ def run_work_text_ingest(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def run_author_popularity(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+                          schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """Per-author hit statistics over all works rows landing in ``source``.
 
     The state store keeps a count per (author, hits value): sums commute, so
