@@ -1,10 +1,13 @@
 """SentencePiece ids with seeded merge dropout, and the texts back from ids.
 
-Byte-pair merges of a word are taken from an agenda, best score first and then leftmost. A
-merge that comes up is skipped when a keyed hash of its place and piece says so, at the
-dropout rate. The key depends on the seed and on which of ``VARIANTS`` groups the document
-is in, so documents differ in how they cut the same word, another seed gives another
-segmentation, and a rerun gives the same. Without dropout the ids are the library's own.
+Byte-pair merges of a word are taken from an agenda, best score first and then leftmost. Each
+merge that comes up is skipped at the dropout rate, by draws of its own: they are keyed by the
+seed, the document, its copy, the word's place in the text and the skips so far. So every
+occurrence of a word is cut anew, another seed gives another segmentation, and a rerun gives
+the same. Without dropout the ids are the library's own.
+
+How a word is cut depends only on which of its merges are skipped. ``Cuts`` keeps the outcome
+per word and skips, never per draw, so common outcomes are merged once.
 
 Edge cases: a null text has null ids, an empty one none. Characters outside the vocabulary
 become byte pieces. Every text, of any length, decodes to itself.
@@ -14,39 +17,53 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quillstat.llm.pieces import CACHE_SIZE, Vocabulary, default_model, parts
+from quillstat.llm.pieces import Vocabulary, default_model, parts
 from quillstat.llm.stored import table
-from quillstat.llm.words import slices
+from quillstat.llm.words import mix, slices
 
 DROPOUT = 0.1
 SEED = 29
-VARIANTS = 4
 
 WIDTHS = (8, 12, 20, 40)  # longest words merged side by side
 ROWS = 1 << 14            # words merged at a time
 DECODED = 1 << 20         # ids decoded at a time
+KEPT = 300_000            # cuts kept from one batch to the next
+
+_NEVER = 1 << 40  # more merges than any word has
+_PLACE, _DRAW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
-_SLOTS = 1 << 16
 
+def gaps(keys: np.ndarray, draw, dropout: float) -> np.ndarray:
+    """Merges made before the next skip, for keyed occurrences with ``draw`` skips so far.
 
-def skips(dropout: float, seed: int, variant: int) -> bytes | None:
-    """Keyed hash table: 1 where a merge is skipped; None without dropout."""
+    Skipping every merge at the dropout rate leaves geometric gaps between the skips.
+    """
     if not dropout:
-        return None
-    return (np.random.default_rng([seed, variant]).random(_SLOTS) < dropout).tobytes()
+        return np.full(np.broadcast(keys, draw).shape, _NEVER)
+    bits = mix(keys + (np.atleast_1d(draw).astype(np.uint64) + np.uint64(1)) * _DRAW)
+    even = ((bits >> np.uint64(11)).astype(np.float64) + 1) / 2**53  # above 0, up to 1
+    with np.errstate(divide="ignore"):
+        return np.minimum(np.log(even) / np.log1p(-dropout), _NEVER).astype(np.int64)
 
 
-def _slot(start, piece):
-    """Place in the table of the merge into ``piece`` at character ``start``."""
-    return (start * 40503 ^ piece * 7919) & (_SLOTS - 1)
+def skips(key: int, dropout: float) -> Iterator[int]:
+    """Numbers of the merges that one occurrence of a word skips, counted from 0."""
+    at = -1
+    for first in count(0, 256):
+        for gap in gaps(np.uint64([key]), np.arange(first, first + 256), dropout).tolist():
+            at += gap + 1
+            yield at
 
 
 @dataclass
@@ -84,11 +101,12 @@ class Merges:
         return np.where(self.pairs[at] == pair, self.made[at], none)
 
 
-def _merged_all(chars: np.ndarray, merges: Merges, skip: np.ndarray | None) -> np.ndarray:
+def _merged_all(chars: np.ndarray, merges: Merges, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge one word per row, the best pair of every row at a time.
 
-    ``chars`` holds symbols, and -1 after a word's end. Returned are the pieces at the places
-    where they start, and -1 elsewhere.
+    ``chars`` holds symbols, and -1 after a word's end; ``skipped`` the numbers of the merges
+    to skip, and -1 for none. Returned are the pieces at the places where they start, with -1
+    elsewhere, and how many merges came up.
     """
     n, width = chars.shape
     none = len(merges.rank) - 1
@@ -102,16 +120,19 @@ def _merged_all(chars: np.ndarray, merges: Merges, skip: np.ndarray | None) -> n
     both = np.flatnonzero((flat[:-1] >= 0) & (flat[1:] >= 0))
     pieces[both] = merges.joined(flat[both], flat[both + 1])
     agenda, rows = merges.rank[pieces].reshape(n, width), np.arange(n) * width
+    met, step = np.zeros(n, np.int64), -1
     while len(rows):
+        step += 1
         at = agenda.argmax(axis=1)  # the leftmost of the best
         going = agenda[np.arange(len(rows)), at] > 0
         if not going.all():
-            agenda, rows, at = agenda[going], rows[going], at[going]
+            met[rows[~going] // width] = step
+            agenda, skipped, rows, at = agenda[going], skipped[going], rows[going], at[going]
         line, here = np.arange(len(rows)), rows + at
         piece = pieces[here]
         agenda[line, at] = 0
-        if skip is not None:
-            kept = skip[_slot(at - 1, piece.astype(np.int64))] == 0
+        if skipped.shape[1]:
+            kept = (skipped != step).all(axis=1)
             line, here, at, piece = line[kept], here[kept], at[kept], piece[kept]
         start, gone = here - at, after[here]
         flat[here], flat[start + gone] = piece, -1
@@ -123,12 +144,13 @@ def _merged_all(chars: np.ndarray, merges: Merges, skip: np.ndarray | None) -> n
             new = np.where((one >= 0) & (two >= 0), merges.joined(one, two), none)
             pieces[start + a] = new
             agenda[line, a] = merges.rank[new]
-    return symbols[:, 1:-1]
+    return symbols[:, 1:-1], met
 
 
-def _merged(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
-    """Merge one word of any length; the agenda is a heap."""
-    score, ids, n = vocabulary.scores.get, vocabulary.ids, len(word)
+def _merged(word: str, vocabulary: Vocabulary, skipped: Iterable[int]) -> tuple[list[str], int]:
+    """Merge one word of any length, and count the merges that came up; the agenda is a heap."""
+    score, n, met, skipped = vocabulary.scores.get, len(word), 0, iter(skipped)
+    skip = next(skipped, -1)
     symbols, after, before = list(word), list(range(1, n + 1)), list(range(-1, n - 1))
     agenda = [(-s, i, word[i:i + 2]) for i in range(n - 1)
               if (s := score(word[i:i + 2])) is not None]
@@ -138,7 +160,9 @@ def _merged(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
         j = after[i]
         if j >= n or not symbols[i] or symbols[i] + symbols[j] != pair:
             continue  # one of the two has been merged since
-        if skip and skip[_slot(i, ids[pair])]:
+        met += 1
+        if met - 1 == skip:
+            skip = next(skipped, -1)
             continue
         symbols[i], symbols[j], after[i] = pair, "", after[j]
         if after[i] < n:
@@ -148,81 +172,159 @@ def _merged(word: str, vocabulary: Vocabulary, skip: bytes | None) -> list[str]:
                 new = symbols[left] + symbols[right]
                 if (s := score(new)) is not None:
                     heapq.heappush(agenda, (-s, left, new))
-    return [s for s in symbols if s]
+    return [s for s in symbols if s], met
 
 
-def segment(word: str, vocabulary: Vocabulary, skip: bytes | None = None) -> list[int]:
-    """Ids of one part of a text."""
+def _segment(word: str, vocabulary: Vocabulary, skipped: Iterable[int]) -> tuple[list[int], int]:
     ids, out = vocabulary.ids, []
-    for symbol in _merged(word, vocabulary, skip):
+    symbols, met = _merged(word, vocabulary, skipped)
+    for symbol in symbols:
         if symbol in ids:
             out.append(ids[symbol])
         else:
             out += [vocabulary.byte_ids[b] for b in symbol.encode()]
-    return out
+    return out, met
+
+
+def segment(word: str, vocabulary: Vocabulary, skipped: Iterable[int] = ()) -> list[int]:
+    """Ids of one part of a text; ``skipped`` numbers the merges to skip, in order."""
+    return _segment(word, vocabulary, skipped)[0]
 
 
-def segment_all(words: list[str], vocabulary: Vocabulary, merges: Merges,
-                skip: bytes | None = None) -> dict[str, bytes]:
-    """Ids of many parts of texts, as 32-bit numbers.
+def segment_all(words: list[str], skipped: list[tuple[int, ...]], vocabulary: Vocabulary,
+                merges: Merges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of many parts of texts, end to end, with their numbers of ids and of merges met.
 
     Words of similar length are merged side by side; words with characters that are no
     pieces, and very long ones, one by one. Both ways give the same ids.
     """
-    out: dict[str, bytes] = {}
-    table = None if skip is None else np.frombuffer(skip, np.uint8)
-    words = sorted(words, key=len)
+    out, met = [b""] * len(words), np.zeros(len(words), np.int64)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    low = 0
+    order = np.argsort(sizes, kind="stable")
+    alone, low = [], 0
     for width in WIDTHS:
-        high = int(np.searchsorted(sizes, width, "right"))
+        high = int(np.searchsorted(sizes[order], width, "right"))
         for first in range(low, high, ROWS):
-            some = words[first:min(first + ROWS, high)]
-            size = sizes[first:first + len(some)]
-            inside = np.arange(width) < size[:, None]
+            at = order[first:min(first + ROWS, high)]
+            some = at.tolist()
+            inside = np.arange(width) < sizes[at, None]
             chars = np.full(inside.shape, -1, np.int32)
-            chars[inside] = merges.symbols[np.frombuffer("".join(some).encode("utf-32-le"), np.uint32)]
+            chars[inside] = merges.symbols[np.frombuffer(
+                "".join([words[k] for k in some]).encode("utf-32-le"), np.uint32)]
             plain = (chars != len(merges.rank) - 1).all(axis=1)
-            found = _merged_all(chars[plain], merges, table)
+            alone += compress(some, ~plain)
+            own = [skipped[k] for k in compress(some, plain)]
+            many = np.fromiter(map(len, own), np.int64, len(own))
+            skip = np.full((len(own), many.max(initial=0)), -1)
+            skip[np.arange(skip.shape[1]) < many[:, None]] = list(chain.from_iterable(own))
+            found, met[at[plain]] = _merged_all(chars[plain], merges, skip)
             ends = (4 * np.cumsum((found >= 0).sum(axis=1))).tolist()
             raw = found[found >= 0].tobytes()
-            out.update(zip(compress(some, plain), map(raw.__getitem__, map(slice, [0, *ends], ends))))
-            for word in compress(some, ~plain):
-                out[word] = array("i", segment(word, vocabulary, skip)).tobytes()
+            for k, a, b in zip(compress(some, plain), [0, *ends], ends):
+                out[k] = raw[a:b]
         low = high
-    for word in words[low:]:
-        out[word] = array("i", segment(word, vocabulary, skip)).tobytes()
-    return out
+    for k in chain(alone, order[low:].tolist()):
+        ids, met[k] = _segment(words[k], vocabulary, skipped[k])
+        out[k] = array("i", ids).tobytes()
+    return np.frombuffer(b"".join(out), np.int32), np.fromiter(map(len, out), np.int64, len(out)) // 4, met
+
+
+class Cuts:
+    """Ways to cut words, by the merges that are skipped.
+
+    A cut is a word with the numbers of its skipped merges. Skipping one more merge leads to
+    another cut, which is worked out when an occurrence first needs it.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, merges: Merges):
+        self.vocabulary, self.merges = vocabulary, merges
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(count().__next__)  # of words
+        self.whole = np.zeros(0, np.int64)  # by word number the cut without skips, or -1
+        self.further: dict[int, int] = {}  # the cut that a further skip leads to
+        self.words: list[str] = []
+        self.skipped: list[tuple[int, ...]] = []
+        self.ids = np.zeros(0, np.int32)
+        self.starts, self.sizes, self.met = (np.zeros(0, np.int64) for _ in range(3))
+
+    def add(self, words: list[str], skipped: list[tuple[int, ...]]) -> range:
+        """Work out new cuts and number them."""
+        ids, sizes, met = segment_all(words, skipped, self.vocabulary, self.merges)
+        first = len(self.words)
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
+        self.ids, self.sizes, self.met = np.r_[self.ids, ids], np.r_[self.sizes, sizes], np.r_[self.met, met]
+        self.words += words
+        self.skipped += skipped
+        return range(first, len(self.words))
+
+    def of(self, words: list[str], keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of keyed occurrences of words, end to end, and the number of ids of each."""
+        if len(self.words) > KEPT:
+            self.clear()
+        before = len(self.numbers)
+        number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = list(islice(reversed(self.numbers), len(self.numbers) - before))[::-1]
+        short = np.fromiter(map(len, new), np.int64, len(new)) <= WIDTHS[-1]
+        whole = np.full(len(new), -1)
+        some = list(compress(new, short))
+        whole[short] = self.add(some, [()] * len(some))
+        self.whole = np.r_[self.whole, whole]
+        for word in compress(new, ~short):
+            del self.numbers[word]
+        cut = self.whole[number]
+        long = np.flatnonzero(cut < 0)
+        going, last, draw = np.flatnonzero(cut >= 0), np.full(len(words), -1), 0
+        while dropout and len(going):
+            skip = last[going] + 1 + gaps(keys[going], draw, dropout)
+            hit = skip < self.met[cut[going]]
+            going, skip = going[hit], skip[hit]
+            # a word of up to 40 characters meets fewer than 128 merges
+            steps, which = np.unique(cut[going] << 7 | skip, return_inverse=True)
+            steps = steps.tolist()
+            new = [k for k in steps if k not in self.further]
+            self.further.update(zip(new, self.add(
+                [self.words[k >> 7] for k in new], [(*self.skipped[k >> 7], k & 127) for k in new])))
+            cut[going] = np.fromiter(map(self.further.__getitem__, steps), np.int64, len(steps))[which]
+            last[going] = skip
+            draw += 1
+        # very long words hardly come again: each occurrence is merged by itself
+        alone = [np.array(segment(words[k], self.vocabulary, skips(int(keys[k]), dropout) if dropout else ()), np.int32)
+                 for k in long.tolist()]
+        short, (starts, sizes) = cut >= 0, np.zeros((2, len(cut)), np.int64)
+        starts[short], sizes[short] = self.starts[cut[short]], self.sizes[cut[short]]
+        sizes[long] = list(map(len, alone))
+        starts[long] = len(self.ids) + np.cumsum(sizes[long]) - sizes[long]
+        ids = np.concatenate([self.ids, *alone])
+        shift = starts - np.cumsum(sizes) + sizes
+        return ids[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
 
 
 def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED,
-            key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Ids per row: ``key``, ``ids``."""
+            key: str = "doc_id", text: str = "text", copy: str | None = None) -> DataFrame:
+    """Ids per row: ``key``, ``ids``. Rows of one key are cut apart by the column ``copy``."""
     vocabulary = Vocabulary.load(model)
     merges = Merges.of(vocabulary)
 
     def run(batches):
-        tables = [skips(dropout, seed, v) for v in range(VARIANTS)]
-        known: list[dict[str, bytes]] = [{} for _ in tables]
+        cuts = Cuts(vocabulary, merges)
         for batch in slices(batches, text):
-            variants = [name % VARIANTS if isinstance(name, int) else 0
-                        for name in batch.column(key).to_pylist()]
-            cut = [parts(" " + body) if body else (None if body is None else []) for body in batch.column(text).to_pylist()]
-            for v, found in enumerate(known):
-                if len(found) > CACHE_SIZE:
-                    found.clear()
-                new = set().union(*(c for c, own in zip(cut, variants) if c and own == v))
-                found.update(segment_all(list(new.difference(found)), vocabulary, merges, tables[v]))
-            rows = [None if c is None else b"".join(map(known[v].__getitem__, c))
-                    for c, v in zip(cut, variants)]
-            sizes = np.cumsum([0, *(len(r or b"") // 4 for r in rows)])
-            values = pa.array(np.frombuffer(b"".join(r or b"" for r in rows), np.int32))
+            cut = [parts(" " + body) if body else [] for body in batch.column(text).to_pylist()]
+            many = np.fromiter(map(len, cut), np.int64, len(cut))
+            ends = np.cumsum(many)
+            place = np.arange(many.sum()) - np.repeat(ends - many, many)
+            drawn = batch.column("drawn").to_numpy().view(np.uint64)
+            keys = mix(np.repeat(drawn, many) + place.astype(np.uint64) * _PLACE)
+            values, sizes = cuts.of(list(chain.from_iterable(cut)), keys, dropout)
+            offsets = np.r_[0, np.cumsum(sizes)][np.r_[0, ends]]
             ids = pa.ListArray.from_arrays(
-                pa.array(sizes, pa.int32()), values, mask=pa.array([r is None for r in rows]))
+                pa.array(offsets, pa.int32()), pa.array(values), mask=batch.column(text).is_null())
             yield pa.RecordBatch.from_arrays([batch.column(key), ids], [key, "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
+    drawn = F.xxhash64(F.lit(seed), key, *([copy] if copy else []))
+    return docs.select(key, text, drawn.alias("drawn")).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
 
 
 def decoded(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -255,5 +357,5 @@ def document_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Ids of the given documents."""
-    return encoded(docs, default_model())
+    """Ids of the given documents; the passes of a repeated one are cut apart."""
+    return encoded(docs, default_model(), copy="pass" if "pass" in docs.columns else None)

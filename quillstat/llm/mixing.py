@@ -150,15 +150,15 @@ def _first_words(texts: pd.Series, many: pd.Series) -> pd.Series:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixed documents, shard by shard in random order; a repeated one has two rows."""
+    """The mixed documents, shard by shard in random order; a repeated one has a row per ``pass``."""
     sizes = settled(document_sizes(docs))
     mix = mixed(sizes, settled(source_targets(sizes))).join(
         sizes.select("doc_id", "size"), "doc_id")
     part = F.col("taken") < F.col("size")
     cut = _first_words(F.when(part, F.col("text")), F.col("taken"))
-    out = docs.join(mix.select("doc_id", "taken", "size", "shard", "place"), "doc_id")
+    out = docs.join(mix.select("doc_id", "pass", "taken", "size", "shard", "place"), "doc_id")
     out = out.withColumn("text", F.when(part, cut).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(part, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return out.repartition("shard").sortWithinPartitions("shard", "place").select(docs.columns)
+    return out.repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns, "pass")

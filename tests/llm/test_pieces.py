@@ -30,10 +30,28 @@ def test_merging_side_by_side_equals_one_by_one(vocabulary):
         " internationalisation", "rerere", "é1é2", " a", "a", " ", "\n", "aaaaaaaa", "😀", " x日", "ab" * 30}
     words |= {w[:k] for w in (" counterrevolutionaries", " misunderstandings,") for k in range(1, len(w))}
     merges = encoding.Merges.of(vocabulary)
-    for skip in (None, encoding.skips(0.3, 1, 0), encoding.skips(0.9, 1, 1)):
-        found = encoding.segment_all(list(words), vocabulary, merges, skip)
-        assert {w: np.frombuffer(ids, np.int32).tolist() for w, ids in found.items()} == {
-            w: encoding.segment(w, vocabulary, skip) for w in words}
+    cuts, words = encoding.Cuts(vocabulary, merges), sorted(words) * 20
+    for dropout in (0, 0.1, 0.3, 0.9, 1):
+        keys = np.random.default_rng(3).integers(0, 2**63, len(words)).astype(np.uint64)
+        ids, sizes = cuts.of(words, keys, dropout)
+        own = [encoding.segment(w, vocabulary, encoding.skips(int(k), dropout) if dropout else ())
+               for w, k in zip(words, keys)]
+        assert sizes.tolist() == list(map(len, own)) and ids.tolist() == sum(own, [])
+
+
+def test_every_occurrence_is_cut_anew(spark, vocabulary):
+    text = " ".join(["international"] * 2000)
+    docs = spark.createDataFrame([("a", 0, text), ("a", 1, text), ("b", 0, text)], "name string, pass int, text string")
+    rows = encoding.encoded(docs, default_model(), key="name", copy="pass").collect()
+    assert len({tuple(r.ids) for r in rows}) == 3
+    whole = encoding.segment(" international", vocabulary)
+    texts = Vocabulary.load(default_model()).texts
+    for r in rows:
+        words = b"".join(b"|" * texts[i].startswith(b" ") + texts[i] + b"," for i in r.ids).split(b"|")[1:]
+        assert len(set(words)) > 8
+        met = encoding.segment_all([" international"], [()], vocabulary, encoding.Merges.of(vocabulary))[2][0]
+        uncut = words.count(b"".join(texts[i] + b"," for i in whole)) / len(words)
+        assert uncut >= 0.9**met - 0.05
 
 
 def test_round_trip_and_variety(spark):
