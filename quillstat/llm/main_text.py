@@ -3,11 +3,11 @@
 A wrapper is a regular expression without alternatives over a page's tags, held as a tree.
 It starts as one page and is aligned with the next: a tag that only one of them has becomes
 optional, equal siblings become one repeated group, and texts that differ become a slot.
-Text that stays the same on many pages remains part of the wrapper.
+Text that stays the same on many pages says nothing about where the article lies.
 
 Wrappers are first inferred per batch and then merged per host, so a host with very many
-pages sends one small wrapper per batch. The wrapper tells where the article is; its slots
-are read there, without menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+pages sends one small wrapper per batch. The wrapper tells where the article is; all text there
+is read, also what other pages share, without menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 styles and comments.
 
 Edge cases: a null or empty page has an empty text; so has one without any text in place. A
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quillstat.llm.stored import table
 from quillstat.llm.words import slices
 
-#: Pages that must share a text inside the article before it counts as part of the wrapper.
+#: Pages that must share a text before it no longer counts in the search for the article.
 SAME_ON = 5
 
 _TOKEN = re.compile(
@@ -56,6 +56,7 @@ _ASIDE_WORDS = re.compile(
     r"|subscribe|newsletter|widget|popup|modal|login|signup|search|pagination|pager|copyright)(?:$|[\s_-])",
     re.I)
 _ARTICLE = ("article", "main")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def parsed(page: str) -> list:
@@ -106,17 +107,17 @@ def wrapper_of(node: list) -> dict:
         if not isinstance(child, str) and child[0][-1] != "!":
             new, parts = wrapper_of(child), out["parts"]
             if child[0] in parts:  # a further sibling: a repeated group
-                new = merged(parts[child[0]], new) | {"pages": 1, "repeated": True}
+                new = merged(parts[child[0]], new, same_page=True) | {"repeated": True}
             parts[child[0]] = new
     return out
 
 
-def merged(a: dict, b: dict) -> dict:
+def merged(a: dict, b: dict, same_page: bool = False) -> dict:
     """Align two wrappers. A part on fewer pages than its parent is optional."""
     parts = dict(a["parts"])
     for name, part in b["parts"].items():
-        parts[name] = merged(parts[name], part) if name in parts else part
-    out = {"pages": a["pages"] + b["pages"], "text": a["text"] if a["text"] == b["text"] else None,
+        parts[name] = merged(parts[name], part, same_page) if name in parts else part
+    out = {"pages": 1 if same_page else a["pages"] + b["pages"], "text": a["text"] if a["text"] == b["text"] else None,
            "long": a["long"] + b["long"], "parts": parts}
     if a.get("repeated") or b.get("repeated"):
         out["repeated"] = True
@@ -124,11 +125,16 @@ def merged(a: dict, b: dict) -> dict:
 
 
 def _total(wrapper: dict) -> int:
-    return wrapper["long"] + sum(map(_total, wrapper["parts"].values()))
+    """Length of the text that may belong to an article."""
+    same = wrapper["text"] is not None and wrapper["pages"] >= SAME_ON
+    return (0 if same else wrapper["long"]) + sum(map(_total, wrapper["parts"].values()))
 
 
 def article_path(wrapper: dict) -> list[str]:
-    """Names that lead to the article: a part named so, or else where most text stays together."""
+    """Names that lead to the article: a part named so, or else where most text stays together.
+
+    A part with a heading of its own is not left for the text below the heading.
+    """
     todo = [([], wrapper)]
     while todo:
         path, node = todo.pop(0)
@@ -136,7 +142,7 @@ def article_path(wrapper: dict) -> list[str]:
             return path
         todo += [([*path, name], part) for name, part in node["parts"].items()]
     path, node = [], wrapper
-    while node["parts"]:
+    while node["parts"] and _total(node) and not (path and _HEADINGS & node["parts"].keys()):
         name, part = max(node["parts"].items(), key=lambda p: _total(p[1]))
         if name in _INLINE or name in ("p", "li") or _total(part) < 0.8 * _total(node):
             break
@@ -144,36 +150,29 @@ def article_path(wrapper: dict) -> list[str]:
     return path
 
 
-def _varies(wrapper: dict) -> bool:
-    return wrapper["text"] is None or any(map(_varies, wrapper["parts"].values()))
-
-
 def text_of(node: list, wrapper: dict) -> str:
-    """Read the slots of the article in a parsed page."""
-    path, places = article_path(wrapper), [(node, wrapper)]
-    for name in path:
-        places = [(c, w["parts"][name]) for n, w in places for c in n[1:]
-                  if not isinstance(c, str) and c[0] == name and name in w["parts"]]
+    """Read the article in a parsed page, all of it."""
+    places = [node]
+    for name in article_path(wrapper):
+        places = [c for n in places for c in n[1:] if not isinstance(c, str) and c[0] == name]
     if not places:  # this page lacks the optional article
-        places = [(node, wrapper)]
+        places = [node]
     blocks: list[list[str]] = [[]]
 
-    def read(part: list, known: dict, fixed: bool) -> None:
-        skip = fixed and known["text"] is not None and known["pages"] >= SAME_ON
+    def read(part: list) -> None:
         block = part[0] not in _INLINE and part[0] not in _EMPTY
         if block:
             blocks.append([])
         for child in part[1:]:
             if isinstance(child, str):
-                if not skip:
-                    blocks[-1].append(child)
+                blocks[-1].append(child)
             elif child[0][-1] != "!":
-                read(child, known["parts"].get(child[0]) or wrapper_of(child), fixed)
+                read(child)
         if block:
             blocks.append([])
 
-    for part, known in places:
-        read(part, known, _varies(known))
+    for part in places:
+        read(part)
     texts = (_SPACE.sub(" ", html.unescape("".join(b))).strip() for b in blocks)
     return "\n\n".join(t for t in texts if t)
 

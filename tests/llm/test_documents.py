@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import re
 
 import numpy as np
 import pytest
@@ -152,10 +151,22 @@ def test_main_text(spark):
             "<p>one <b>t</b>wo<br>three<p>text {}</p><script>x</script></article><section id=comments>no</section><footer>f</footer>")
     pages = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(8, None, None), (9, "", "")]
     got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got[3] == "A & B\n\none two three\n\ntext 3" or re.search("text 3$", got[3])
+    assert [got[i] for i in range(8)] == [f"A & B\n\none two three\n\ntext {i}" for i in range(8)]
     assert got[8] == got[9] == ""
 
 
+def test_main_text_keeps_what_pages_share(spark):
+    """Made-up pages without a named article: a shared heading and repeated labels stay."""
+    lines = "".join(f"<p><b>Note:</b> line {{0}} {k}</p>" for k in range(6))
+    page = f"<body><div><h2>Weekly letter</h2><div>{lines}</div></div>"
+    fixed = f"<table><tr><td>{'All rights reserved. ' * 40}</table>"
+    pages = [(0, "http://one.example/x", page.format(0))] + [
+        (i, "http://many.example/x", page.format(i) + fixed) for i in range(1, 10)]
+    got = main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: "\n\n".join(["Weekly letter", *(f"Note: line {i} {k}" for k in range(6))]) for i in range(10)}
+
+
 def test_toxicity_chain_on_unseen_texts(spark):
     """Made-up insults mark the toxic texts."""
     rng = random.Random(1)
