@@ -4,7 +4,8 @@ Vectors are packed in blocks; each block keeps ``LINES`` random projections of i
 as sorted arrays. Around a query's own projection a window is opened in every array. The
 vectors met in at least ``COLLISIONS`` windows are compared exactly. The windows then widen,
 which stands for hashing anew with wider buckets, until enough vectors lie closer than the
-window reaches or the widest window is done. Inner products become distances by one more
+window reaches. The last window covers the whole arrays: every vector is compared then, so
+queries with few or only distant neighbours get them all. Inner products become distances by one more
 component that lifts every vector to the length of the longest.
 
 Queries are a stated set; they meet all vectors in blocks, and only each block's best go
@@ -24,7 +25,7 @@ from quillstat.llm.stored import settled, table
 NEAREST = 20
 LINES = 64
 COLLISIONS = 31
-WIDTHS = (0.25, 0.5, 1.0)  # half windows, in lengths of the longest vector
+WIDTHS = (0.25, 0.5, 1.0)  # half windows before the last, in lengths of the longest vector
 BLOCK = 8192        # vectors compared with one another by one task at a time
 MOST_TASKS = 20_000  # beyond, a task takes several pairs of blocks
 SEED = 5
@@ -85,6 +86,9 @@ class CollisionIndex:
                 close = length[i] * self.longest * (1 - width**2 / 2)
                 if np.count_nonzero(rough >= close) >= k:
                     break
+            else:  # the last window: all vectors
+                near = np.flatnonzero(self.ids != own[i])
+                rough = (self.data @ query)[near]
             if len(near) > k:
                 near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * length[i] * self.longest]
             score = (self.data[near] * query).sum(axis=1)  # equal vectors get equal scores

@@ -138,6 +138,17 @@ def test_neighbours_recall_and_ties(spark):
         assert found[40] == same[:20]
 
 
+@pytest.mark.parametrize("many", [15, 900])
+def test_neighbours_beside_one_very_long_vector(spark, many):
+    data = np.random.default_rng(6).normal(size=(many, 16))
+    data[7] *= 40
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [i for i in np.argsort(-(data @ data[q])).tolist() if i != q][:20] for q in range(0, many, 20)}
+
+
 def test_licence_notices(spark):
     texts = ["x y Released under the MIT License. z", "licensed under CC BY-NC 4.0", "under the bridge we met", None,
              "This work is licensed under the new GNU General Public License, version 3."]
