@@ -12,6 +12,9 @@ very short texts match nothing; overlapping hits of one template are reported on
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -107,8 +110,12 @@ def licence_notices(docs: DataFrame, templates=TEMPLATES, coverage: float = COVE
                         rows.append((ids[doc], templates[t][0], count / len(wanted[t]), a, b, span))
             if rows:
                 best: list[tuple] = []  # of templates matched at one place, the one matched best
+                taken: dict[int, list[tuple[int, int]]] = defaultdict(list)  # spans in order, apart
                 for r in sorted(rows, key=lambda r: (r[0], -r[2], r[3] - r[4])):
-                    if all(r[0] != o[0] or r[4] <= o[3] or o[4] <= r[3] for o in best[-9:]):
+                    spans, span = taken[r[0]], (r[3], r[4])
+                    k = bisect(spans, span)
+                    if (not k or spans[k - 1][1] <= r[3]) and (k == len(spans) or r[4] <= spans[k][0]):
+                        spans.insert(k, span)
                         best.append(r)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) for c in zip(*best)],

@@ -157,6 +157,12 @@ def test_licence_notices(spark):
     assert next(r for r in got if r.doc_id == 0).notice == "Released under the MIT License."
 
 
+def test_many_equal_licence_notices(spark):
+    text = "This work is licensed under the GNU General Public License, version 3. And so on. " * 20
+    got = licences.licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [r.licence for r in got] == ["GPL-3.0"] * 20
+
+
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='cookie-notice'>ok?</div><article><h1>A &amp; B</h1>"
             "<p>one <b>t</b>wo<br>three<p>text {}</p><script>x</script></article><section id=comments>no</section><footer>f</footer>")
