@@ -13,17 +13,20 @@ very short texts match nothing; overlapping hits of one template are reported on
 from __future__ import annotations
 
 from bisect import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from quillstat.llm.licence_texts import HEADERS, NOTICES, TEXTS
 from quillstat.llm.stored import table
 from quillstat.llm.words import grams, slices, words_of
 
-#: Short notices and opening sentences by which texts state their licence.
+#: Licence texts, headers, short notices and opening sentences by which texts state their licence.
 TEMPLATES = (
+    *TEXTS, *HEADERS, *NOTICES,
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
             "this software and associated documentation files"),
@@ -94,31 +97,36 @@ def licence_notices(docs: DataFrame, templates=TEMPLATES, coverage: float = COVE
             rows, done = [], set()
             text = np.searchsorted(words.bounds, hits, "right") - 1
             ids, raw = batch.column("doc_id").to_pylist(), words.data.tobytes()
-            plain: dict[int, list[bytes]] = {}
-            for hit, doc in zip(hits.tolist(), text.tolist()):
-                if doc not in plain:
-                    plain = {doc: _plain(raw[words.offsets[doc]:words.offsets[doc + 1]].split())}
-                k = int(low[hit])
-                while k < len(keys) and keys[k] == found[hit]:
-                    _, t, at = index[k]
-                    k += 1
-                    first = int(words.bounds[doc])
-                    count, a, b = aligned(wanted[t], plain[doc], hit - first - at)
-                    if count >= coverage * len(wanted[t]) and (doc, t, a) not in done:
+            for doc, own in groupby(zip(text.tolist(), hits.tolist()), key=lambda h: h[0]):
+                plain = _plain(raw[words.offsets[doc]:words.offsets[doc + 1]].split())
+                first, met = int(words.bounds[doc]), []
+                for _, hit in own:
+                    k = int(low[hit])
+                    while k < len(keys) and keys[k] == found[hit]:
+                        met.append((index[k][1], hit - first - index[k][2]))
+                        k += 1
+                many = Counter(t for t, _ in met)
+                for t, start in dict.fromkeys(met):
+                    size = len(wanted[t])
+                    if many[t] < size // 20:  # a text matched well enough shares more grams
+                        continue
+                    # comment marks and line numbers add words in proportion to the text
+                    count, a, b = aligned(wanted[t], plain, start, BAND + size // 12)
+                    if count >= coverage * size and (doc, t, a) not in done:
                         done.add((doc, t, a))
                         span = raw[words.starts[first + a]:words.ends[first + b - 1]].decode()
-                        rows.append((ids[doc], templates[t][0], count / len(wanted[t]), a, b, span))
+                        rows.append((ids[doc], templates[t][0], count / size, a, b, span, count))
             if rows:
-                best: list[tuple] = []  # of templates matched at one place, the one matched best
+                best: list[tuple] = []  # of templates matched at one place, the one with most words matched
                 taken: dict[int, list[tuple[int, int]]] = defaultdict(list)  # spans in order, apart
-                for r in sorted(rows, key=lambda r: (r[0], -r[2], r[3] - r[4])):
+                for r in sorted(rows, key=lambda r: (r[0], -r[6], -r[2], r[4] - r[3])):
                     spans, span = taken[r[0]], (r[3], r[4])
                     k = bisect(spans, span)
                     if (not k or spans[k - 1][1] <= r[3]) and (k == len(spans) or r[4] <= spans[k][0]):
                         spans.insert(k, span)
                         best.append(r)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*best)],
+                    [pa.array(c) for c in list(zip(*best))[:6]],
                     ["doc_id", "licence", "coverage", "first_word", "end_word", "notice"])
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from quillstat.llm import components, jaccard, licences, main_text, mixing, neighbours, passages, quality, toxicity
+from quillstat.llm import components, jaccard, licence_texts, licences, main_text, mixing, neighbours, passages, quality, toxicity
 from pyspark.sql import functions as F
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -163,6 +163,20 @@ def test_many_equal_licence_notices(spark):
     assert [r.licence for r in got] == ["GPL-3.0"] * 20
 
 
+def test_licence_texts_headers_and_wordings(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.")
+    texts = [("MIT", "Licensed under the MIT License"), ("GPL-3.0", gnu.format("")), ("AGPL-3.0", gnu.format("Affero ")),
+             ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+             (None, "Licensed under the Foo License"), *licence_texts.TEXTS]
+    docs = spark.createDataFrame([(i, f"Copyright 2020 A. Author\n\n{t}\n\nand more") for i, (_, t) in enumerate(texts)],
+                                 "doc_id long, text string")
+    got = licences.licence_notices(docs).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(texts) if name]
+    assert all(r.notice == texts[r.doc_id][1] for r in got if r.doc_id > 4)
+
+
 def test_main_text(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='cookie-notice'>ok?</div><article><h1>A &amp; B</h1>"
             "<p>one <b>t</b>wo<br>three<p>text {}</p><script>x</script></article><section id=comments>no</section><footer>f</footer>")
