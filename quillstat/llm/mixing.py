@@ -4,7 +4,8 @@
    times what it holds; what is over goes to the other sources by weight.
 2. The documents of a source are dealt by hash into blocks of about ``BLOCK_WORDS`` words.
    A source's blocks are put in random order, and again for the second pass, and taken from
-   the front until the target is met. The last document taken may give its first words only.
+   the front until the target is met. Documents stay whole: the last one is taken if that
+   comes nearer to the target than leaving it out.
 3. The number of blocks each output shard gets of each source is drawn down a splitting
    tree: at every node the blocks go to the two halves of the shards by a multivariate
    hypergeometric draw, so the quotas are exact. A shard's path depends on nothing but the
@@ -20,13 +21,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from quillstat.llm.stored import settled, table
-from quillstat.llm.words import words_of
 
 WEIGHTS = (5, 2, 1)  # by source in code point order, repeating
 TOTAL = 1.5          # words of the mix per word of the input
@@ -120,8 +118,8 @@ def mixed(sizes: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
         F.xxhash64(F.lit(seed), "pass", "doc_id"), "doc_id")
     return (
         dealt.join(blocks.join(quotas, ["source_no", "number"]), ["source_no", "block"])
-        .withColumn("taken", F.least("size", F.col("take") - F.sum("size").over(within) + F.col("size")))
-        .where("taken > 0")
+        .withColumn("room", F.col("take") - F.sum("size").over(within) + F.col("size"))
+        .where("2 * room > size").withColumn("taken", F.col("size"))
         .withColumn("place", F.xxhash64(F.lit(seed), "shard", "pass", "doc_id"))
         .select("doc_id", "pass", "taken", "shard", "place"))
 
@@ -138,27 +136,9 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_shard"))
 
 
-@F.pandas_udf(StringType())
-def _first_words(texts: pd.Series, many: pd.Series) -> pd.Series:
-    def cut(text, n):
-        if text is None:
-            return None
-        data = text.encode()
-        return data[:words_of(pa.array([text])).ends[int(n) - 1]].decode()
-
-    return pd.Series([cut(t, n) for t, n in zip(texts, many)], dtype=object)
-
-
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mixed documents, shard by shard in random order; a repeated one has a row per ``pass``."""
     sizes = settled(document_sizes(docs))
-    mix = mixed(sizes, settled(source_targets(sizes))).join(
-        sizes.select("doc_id", "size"), "doc_id")
-    part = F.col("taken") < F.col("size")
-    cut = _first_words(F.when(part, F.col("text")), F.col("taken"))
-    out = docs.join(mix.select("doc_id", "pass", "taken", "size", "shard", "place"), "doc_id")
-    out = out.withColumn("text", F.when(part, cut).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(part, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return out.repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns, "pass")
+    mix = mixed(sizes, settled(source_targets(sizes)))
+    return (docs.join(mix.select("doc_id", "pass", "shard", "place"), "doc_id")
+            .repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns, "pass"))

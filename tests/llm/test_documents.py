@@ -109,8 +109,15 @@ def test_mix_meets_targets(spark, rows):
         taken[r.doc_id] = taken.get(r.doc_id, 0) + r.taken
     for t in targets.collect():
         own = [i for i, r in held.items() if r.source == t.source]
-        assert abs(sum(taken.get(i, 0) for i in own) - t.target) <= 0.5
-    assert all(n <= 2 * held[i].size for i, n in taken.items())
+        assert abs(sum(taken.get(i, 0) for i in own) - t.target) <= max(held[i].size for i in own) / 2 + 0.5
+    assert all(n in (held[i].size, 2 * held[i].size) for i, n in taken.items())
+
+
+def test_mixed_documents_are_whole(spark, rows):
+    docs = spark.createDataFrame(rows, COLUMNS)
+    texts, got = {i: t for i, t, *_ in rows}, mixing.mix_documents(spark, docs, "").collect()
+    assert got and all(r.text == texts[r.doc_id] for r in got)
+    assert len({(r.doc_id, r["pass"]) for r in got}) == len(got) > len({r.doc_id for r in got})
 
 
 def test_shard_quotas_are_exact():
