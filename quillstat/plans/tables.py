@@ -52,10 +52,10 @@ def merge_works_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(spark, joined, "works_texts")
 
 
-def compact_tables(spark: SparkSession, tables_dir: str, files: int = 1) -> DataFrame:
-    """Rewrite the works table (every part file) as at most ``files`` files."""
+def compact_tables(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
+    """Rewrite the works table (every part file) as at most ``files`` files, by default as its size needs."""
     src = os.path.join(tables_dir, "works.parquet")
-    return TB.compact(spark, src, table_path(spark, "works_compacted"), files)
+    return TB.compact(spark, src, table_path(spark, "works_compacted"), files or TB.files_for(spark, src))
 
 
 def csv_round_trip_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

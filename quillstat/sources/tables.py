@@ -143,6 +143,15 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Stored size of a compacted file.
+FILE_BYTES = 512 << 20
+
+
+def files_for(spark: SparkSession, src: str, fmt: str = "parquet") -> int:
+    """Files that a stored table needs at about ``FILE_BYTES`` each, one at least."""
+    parts = spark.read.format(fmt).load(src).select("_metadata.file_path", "_metadata.file_size").distinct()
+    return max(1, -(-(parts.agg(F.sum("file_size")).first()[0] or 0) // FILE_BYTES))
+
 
 def compact(spark: SparkSession, src: str, dst: str, files: int = 1,
             fmt: str = "parquet") -> DataFrame:

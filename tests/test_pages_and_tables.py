@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quillstat.plans.crawl import merge_works, with_raw_texts
+from quillstat.plans import tables
 from quillstat.sources import crawl as C
 from quillstat.sources import tables as TB
 from quillstat.sources.html import latest_cards, page_cards, parse_listing_pages, parse_work_pages
@@ -126,6 +127,13 @@ def test_compact_keeps_every_row(spark, small_dir):
     assert diff == 0
 
 
+def test_large_tables_are_compacted_to_several_files(spark, small_dir, monkeypatch):
+    assert len(tables.compact_tables(spark, small_dir).inputFiles()) == 1
+    size = os.path.getsize(os.path.join(small_dir, "works.parquet"))
+    monkeypatch.setattr(TB, "FILE_BYTES", size // 3 + 1)
+    assert len(tables.compact_tables(spark, small_dir).inputFiles()) == 3
+
+
 def test_load_works_flags_problems(spark):
     rows = [("t", "a", 1, "31 Feb 2023", "G", "p", "w", "c", "l", "1,0", "1", "", None, "x", "5"),
             ("t", "a", 2, None, "G", "p", "w", "c", "l", "10", "2", "1", "2", "3", "4")]
