@@ -3,5 +3,6 @@
 Each module holds one operator with a general interface and the job that applies it
 to a stored table: quality rules, near-duplicate joins, repeated-passage removal,
 source mixing, subword encoding, token counts, toxicity, licence scans, main-text
-extraction and nearest-neighbour search.
+extraction, nearest-neighbour search, filter audits, language identification and
+importance resampling.
 """

@@ -77,7 +77,7 @@ class Words:
         return np.diff(self.bounds)
 
 
-def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a text column; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -92,7 +92,7 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words_of(column: pa.Array) -> Words:
     """Find the words of every text in ``column``."""
-    data, offsets = _bytes(column)
+    data, offsets = text_bytes(column)
     edge = np.zeros(len(data) + 1, bool)  # a text starts or ends here
     edge[offsets] = True
     inside = ~SPACE[data]
@@ -119,7 +119,7 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``BATCH_BYTES`` of text, one row at least."""
     for batch in batches:
-        _, at = _bytes(batch.column(text))
+        _, at = text_bytes(batch.column(text))
         first = 0
         while first < batch.num_rows:
             upto = int(np.searchsorted(at, at[first] + BATCH_BYTES, "right")) - 1
