@@ -34,7 +34,7 @@ def count_value(c) -> Column:
     digits = F.regexp_replace(c, ",", "")
     return (
         F.when(c.isNull() | (c == ""), F.lit(0).cast("bigint"))
-        .when(c.rlike("^[0-9,]+$"), digits.try_cast("bigint"))
+        .when(c.rlike(r"^[0-9,]+\z"), digits.try_cast("bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )
 
@@ -42,7 +42,7 @@ def count_value(c) -> Column:
 def count_problem(c) -> Column:
     """True when non-empty count text holds anything but digits and commas."""
     c = _col(c)
-    return c.isNotNull() & ~c.rlike("^[0-9,]*$")
+    return c.isNotNull() & ~c.rlike(r"^[0-9,]*\z")
 
 
 def chapter_count(c) -> Column:

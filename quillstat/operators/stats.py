@@ -13,11 +13,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillstat.operators.ranking import global_positions, weighted_cumulative
+from quillstat.session import checkpoint_root
 
 QUANTILE_PROBS = (0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9)
 
@@ -65,6 +67,65 @@ def spread_quantiles(df: DataFrame, col, probs, by=None) -> dict:
                 for at, part in found] for g, found in places.items()}
 
 
+_BITS = 11  # of a value's 64 bits that one pass of exact_quantiles settles
+
+
+def exact_quantiles(df: DataFrame, cols: list, probs) -> dict:
+    """Interpolated quantiles of several columns, by narrowing and without sorting.
+
+    As bit patterns, doubles have the order of whole numbers. Each pass counts, for all columns
+    at once, the values that share the leading bits settled so far by their next bits, and keeps
+    for every wanted rank the bits that hold it. ``df`` is read once per pass, six times in all,
+    so it should be stored. Columns without a value are left out.
+    """
+    names = [f"_q{k}" for k in range(len(cols))]
+    values = df.select(*(F.col(c).cast("double").alias(n) for c, n in zip(cols, names)))
+    counts = one_row(values.agg(*(F.count(n).alias(n) for n in names)))
+    at = {(k, p): p * (counts[n] - 1) for k, n in enumerate(names) for p in probs if counts[n]}
+    # per wanted rank of a column: the leading bits, and its rank among the values that share them
+    found = {(k, rank): (0, rank) for (k, _), place in at.items() for rank in (math.floor(place), math.ceil(place))}
+    for shift in range(64 - _BITS, -_BITS, -_BITS):
+        shift, bits = max(shift, 0), min(_BITS, _BITS + shift)
+        leading = {k: np.unique([lead for (c, _), (lead, _) in found.items() if c == k]).astype(np.uint64)
+                   for k in range(len(cols))}
+
+        def count(batches, shift=shift, bits=bits, leading=leading):
+            for batch in batches:
+                for k, name in enumerate(names):
+                    x = batch.column(name).drop_null().to_numpy(zero_copy_only=False) + 0.0  # no -0.0
+                    raw = np.where(np.isnan(x), np.nan, x).view(np.uint64)
+                    key = np.where(raw >> np.uint64(63), ~raw, raw | np.uint64(1 << 63)) >> np.uint64(shift)
+                    key, many = np.unique(key, return_counts=True)
+                    use = np.isin(key >> np.uint64(bits), leading[k])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(use.sum(), k, np.int32)), pa.array(key[use].view(np.int64)),
+                         pa.array(many[use])], ["k", "key", "n"])
+
+        rows = values.mapInArrow(count, "k int, key long, n long").groupBy("k", "key").agg(F.sum("n").alias("n"))
+        held = {}
+        for r in rows.collect():
+            key = r["key"] % (1 << 64)
+            held.setdefault((r["k"], key >> bits), []).append((key, r["n"]))
+        for place, (lead, rank) in found.items():
+            for key, n in sorted(held[place[0], lead]):
+                if rank < n:
+                    found[place] = key, rank
+                    break
+                rank -= n
+
+    def value(k: int, rank: int) -> float:
+        key = found[k, rank][0]
+        raw = key ^ (1 << 63) if key >> 63 else ~key % (1 << 64)
+        return float(np.uint64(raw).view(np.float64))
+
+    out = {}
+    for (k, _), place in at.items():
+        low, part = math.floor(place), place % 1
+        out.setdefault(cols[k], []).append(
+            (1 - part) * value(k, low) + part * value(k, low + 1) if part else value(k, low))
+    return out
+
+
 def approx_quantiles(df: DataFrame, col: str, probs=QUANTILE_PROBS,
                      rel_error: float = 0.0005) -> DataFrame:
     """Quantiles that are actual values, with rank error at most ``rel_error * N``.
@@ -83,9 +144,9 @@ def approx_quantiles(df: DataFrame, col: str, probs=QUANTILE_PROBS,
 
 def profile(df: DataFrame, cols: list) -> DataFrame:
     """Per column: min, quartiles, mean, max, row count and missing count."""
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])).alias("c")).select("c.*")
-    quarters = spread_quantiles(stacked, "x", (0.25, 0.5, 0.75), "column")
+    checkpoint_root(df.sparkSession)
+    df = df.select(*cols).checkpoint()
+    quarters = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -244,6 +305,14 @@ def kernel_density(df: DataFrame, col: str, points: int = 512) -> DataFrame:
 
 # --------------------------------------------------------------------------- trends
 
+def varying(c) -> Column:
+    """Aggregate: whether a column has two different values.
+
+    Merged sums of squares can end just above 0 for a constant column, so they can't tell.
+    """
+    return F.min(c) < F.max(c)
+
+
 def linear_trend(df: DataFrame, x: str, y: str, scale: str = "raw") -> DataFrame:
     """Least-squares line of y on x, raw or log-log (base 10, positive values only)."""
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
@@ -255,13 +324,12 @@ def linear_trend(df: DataFrame, x: str, y: str, scale: str = "raw") -> DataFrame
     sxx = F.regr_sxx("y", "x")
     sxy = F.regr_sxy("y", "x")
     syy = F.regr_syy("y", "x")
-    slope = F.when(sxx > 0, sxy / sxx)
+    varies, y_varies = varying("x"), varying("y")
     return pts.agg(
         F.count(F.lit(1)).alias("n"),
-        slope.alias("slope"),
-        F.when(sxx > 0, F.avg("y") - sxy / sxx * F.avg("x")).alias("intercept"),
-        F.when((sxx > 0) & (syy > 0), sxy * sxy / (sxx * syy))
-        .when(sxx > 0, F.lit(None).cast("double")).alias("r2"),
+        F.when(varies, sxy / sxx).alias("slope"),
+        F.when(varies, F.avg("y") - sxy / sxx * F.avg("x")).alias("intercept"),
+        F.when(varies & y_varies, sxy * sxy / (sxx * syy)).alias("r2"),
     ).select(F.lit(x).alias("x_column"), F.lit(scale).alias("scale"), "n", "slope",
              "intercept", "r2")
 
@@ -339,8 +407,10 @@ def correlation_matrix(df: DataFrame, cols: list) -> DataFrame:
     long = df.select(F.inline(entries))
     sums = long.groupBy("i", "j").agg(F.regr_sxx("y", "x").alias("sxx"),
                                       F.regr_syy("y", "x").alias("syy"),
-                                      F.regr_sxy("y", "x").alias("sxy"))
-    defined = (F.col("sxx") > 0) & (F.col("syy") > 0)
+                                      F.regr_sxy("y", "x").alias("sxy"),
+                                      (varying(F.when(F.col("y").isNotNull(), F.col("x")))
+                                       & varying(F.when(F.col("x").isNotNull(), F.col("y")))).alias("vary"))
+    defined = F.col("vary")
     # Clamp rounding noise; greatest/least skip nulls, so clamp inside the guard.
     r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
         defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
@@ -500,68 +570,99 @@ def _num(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
 
 
+def triangle(df: DataFrame, features: list, target: str) -> tuple[int, np.ndarray]:
+    """Number of rows, and the triangular factor R of the columns (1, features, target).
+
+    Tall-skinny QR: each task reduces its rows to one small triangle, and the triangles, put on
+    top of each other, are reduced again. No squares are summed, so digits are kept however
+    different the sizes of the features are. Rows with a null are left out.
+    """
+    cols = [*features, target]
+    size = len(cols) + 1
+
+    def reduce_rows(batches):
+        n, top = 0, np.zeros((0, size))
+        for pdf in batches:
+            rows = np.column_stack([np.ones(len(pdf)), pdf.to_numpy()])
+            n, top = n + len(pdf), np.linalg.qr(np.vstack([top, rows]), mode="r")
+        if n:
+            yield pd.DataFrame({"n": [n], "r": [top.ravel().tolist()]})
+
+    def reduce_triangles(batches):
+        n, top = 0, np.zeros((0, size))
+        for pdf in batches:
+            for many, r in zip(pdf["n"], pdf["r"]):
+                n, top = n + many, np.linalg.qr(np.vstack([top, np.reshape(r, (-1, size))]), mode="r")
+        if n:
+            yield pd.DataFrame({"n": [n], "r": [top.ravel().tolist()]})
+
+    schema = "n long, r array<double>"
+    rows = df.select(*(F.col(c).cast("double").alias(c) for c in cols)).dropna()
+    last = rows.mapInPandas(reduce_rows, schema).repartition(16).mapInPandas(reduce_triangles, schema).collect()
+    if not last:
+        return 0, np.zeros((size, size))
+    stacked = np.linalg.qr(np.vstack([np.reshape(r["r"], (-1, size)) for r in last]), mode="r")
+    return sum(r["n"] for r in last), np.vstack([stacked, np.zeros((size - len(stacked), size))])
+
+
+def _coefficients(n: int, r: np.ndarray) -> np.ndarray | None:
+    """Least-squares coefficients, intercept first; None if they are not defined."""
+    k = len(r) - 2
+    own = r[1:k + 1, 1:k + 1]  # of the features less their means
+    spread, size = np.linalg.norm(own, axis=0), np.linalg.norm(r[:, 1:k + 1], axis=0)
+    if n <= k + 1 or (spread <= 1e-12 * size).any():
+        return None
+    noise = 1e-10 + 1e-14 * (size / spread).max()  # of features far from 0 more digits are lost
+    if np.linalg.svd(own / spread, compute_uv=False).min() < noise:
+        return None
+    return np.linalg.solve(r[:k + 1, :k + 1], r[:k + 1, k + 1])
+
+
 def ols(df: DataFrame, target: str, features: list) -> DataFrame:
     """Ordinary least squares with an intercept, as a coefficient table.
 
-    Centred cross-products come from one aggregate of ``covar_pop`` terms
-    (stable, and 15 numbers for 4 features), so the solve on the Spark driver
-    is tiny whatever the row count. Undefined values are null.
+    Undefined values are null: all of them with dependent features or no more rows than terms.
     """
-    spark = df.sparkSession
-    cols = features + [target]
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"mean_{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.covar_pop(a, b).alias(f"c_{a}__{b}"))
-    r = one_row(rows.agg(*aggs))
-    n = r["n"]
-    k = len(features)
-    terms = ["(Intercept)"] + features
+    spark, k = df.sparkSession, len(features)
+    n, r = triangle(df, features, target)
+    beta, terms = _coefficients(n, r), ["(Intercept)", *features]
     schema = ("term string, estimate double, std_error double, t_value double, p_value double, "
               "n bigint, r2 double, adj_r2 double, f_stat double")
-    null_rows = [(t, None, None, None, None, n, None, None, None) for t in terms]
-    if n <= k:
-        return spark.createDataFrame(null_rows, schema)
-
-    def cov(a, b):
-        key = f"c_{a}__{b}" if cols.index(a) <= cols.index(b) else f"c_{b}__{a}"
-        return r[key] * n
-
-    sxx = np.array([[cov(a, b) for b in features] for a in features])
-    sxy = np.array([cov(a, target) for a in features])
-    syy = cov(target, target)
-    spread = np.sqrt(np.diag(sxx))
-    if not (spread > 0).all():
-        return spark.createDataFrame(null_rows, schema)
-    scale = np.outer(spread, spread)  # features may be of very different size
-    if np.linalg.matrix_rank(sxx / scale, tol=1e-10, hermitian=True) < k:
-        return spark.createDataFrame(null_rows, schema)
-    inv = np.linalg.inv(sxx / scale) / scale
-    beta = inv @ sxy
-    xbar = np.array([r[f"mean_{c}"] for c in features])
-    b0 = r[f"mean_{target}"] - float(beta @ xbar)
-    sse = max(0.0, syy - float(beta @ sxy))
-    r2 = 1.0 - sse / syy if syy > 0 else None
-    dof = n - k - 1
+    if beta is None:
+        return spark.createDataFrame([(t, None, None, None, None, n, None, None, None) for t in terms], schema)
+    sse, syy, dof = float(r[k + 1, k + 1]) ** 2, float((r[1:, k + 1] ** 2).sum()), n - k - 1
+    constant = syy <= 1e-24 * float((r[:, k + 1] ** 2).sum())
+    r2 = None if constant else 1.0 - sse / syy
+    adj = None if r2 is None else 1.0 - (1.0 - r2) * (n - 1) / dof
+    f = None if r2 is None or r2 >= 1.0 else (r2 / k) / ((1.0 - r2) / dof)
+    errors = np.linalg.norm(np.linalg.inv(r[:k + 1, :k + 1]), axis=1) * math.sqrt(sse / dof)
     out = []
-    if dof > 0:
-        sigma2 = sse / dof
-        se = [math.sqrt(max(0.0, sigma2 * (1.0 / n + float(xbar @ inv @ xbar))))] + \
-             [math.sqrt(max(0.0, sigma2 * inv[i, i])) for i in range(k)]
-        adj = 1.0 - (1.0 - r2) * (n - 1) / dof if r2 is not None else None
-        f = ((r2 / k) / ((1.0 - r2) / dof)) if (r2 is not None and r2 < 1.0) else None
-    else:
-        se = [None] * (k + 1)
-        adj = f = None
-    for t, est, s_e in zip(terms, [b0] + list(beta), se):
-        tv = est / s_e if (s_e is not None and s_e > 0) else None
-        pv = t_two_sided_p(tv, dof) if tv is not None else None
-        out.append((t, _num(est), _num(s_e), _num(tv), _num(pv), int(n), _num(r2),
-                    _num(adj), _num(f)))
+    for t, est, error in zip(terms, beta.tolist(), errors.tolist()):
+        tv = est / error if error > 0 else None
+        out.append((t, est, error, _num(tv), None if tv is None else t_two_sided_p(tv, dof),
+                    n, _num(r2), _num(adj), _num(f)))
     return spark.createDataFrame(out, schema)
 
 
+def residual_summary(df: DataFrame, target: str, features: list) -> DataFrame:
+    """Quartiles of the residuals of :func:`ols` and the standard error of the fit, in one row.
+
+    Where the model has no estimates, all but the number of rows is null. ``df`` is read several
+    times, so it should be stored.
+    """
+    n, r = triangle(df, features, target)
+    beta, k = _coefficients(n, r), len(features)
+    names = ("min_residual", "q1_residual", "median_residual", "q3_residual", "max_residual")
+    schema = "n bigint, " + ", ".join(f"{c} double" for c in names) + ", df bigint, resid_std_error double"
+    if beta is None:
+        return df.sparkSession.createDataFrame([(n, *[None] * 7)], schema)
+    fitted = sum((F.lit(b) * F.col(c).cast("double") for b, c in zip(beta[1:].tolist(), features)), F.lit(float(beta[0])))
+    residuals = df.select((F.col(target).cast("double") - fitted).alias("residual"))
+    quarters = exact_quantiles(residuals, ["residual"], (0.0, 0.25, 0.5, 0.75, 1.0))["residual"]
+    dof = n - k - 1
+    return df.sparkSession.createDataFrame([(n, *quarters, dof, abs(float(r[k + 1, k + 1])) / math.sqrt(dof))], schema)
+
+
 def remove_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Rows inside [q1 - k IQR, q3 + k IQR], both ends inclusive (interpolated quartiles)."""
     q = spread_quantiles(df, col, (0.25, 0.75)).get(None)

@@ -14,6 +14,8 @@ from quillstat.operators.authors import author_popularity
 from quillstat.operators.ranking import top_k
 from quillstat.plans.authors import build_author_features
 from quillstat.plans.common import works_typed
+from quillstat.session import checkpoint_root
+from quillstat.sources.tables import numeric_only
 
 
 def hits_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +96,19 @@ def ols_log_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ols(authors, "log_avg_rating", MODEL_FEATURES)
 
 
+def ols_residual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far authors' log mean hits lie from what the linear model expects."""
+    checkpoint_root(spark)
+    authors = build_author_features(spark, tables_dir).where(F.col("avg_rating") > 100).select(
+        "log_avg_rating", *MODEL_FEATURES).checkpoint()
+    return S.residual_summary(authors, "log_avg_rating", MODEL_FEATURES)
+
+
+def numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The author table's numeric columns, as input for correlations and models."""
+    return numeric_only(build_author_features(spark, tables_dir))
+
+
 def engagement_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Works rows with hits, and those with kudos per hit above 0.05 and 0.1."""
     return W.threshold_counts(works_typed(spark, tables_dir), (0.05, 0.1))

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillstat.models.boosting import BoostedTrees, fit_boosted
 from quillstat.models.classify import accuracy_by_split, coefficients, fit_text_classifier
 from quillstat.models.features import Standardizer, assign_split
 from quillstat.models.neural import fit_network, predict
@@ -122,6 +123,30 @@ def _forest(spark: SparkSession, tables_dir: str, trimmed: bool):
     return rows, fitted
 
 
+def _boosted(spark: SparkSession, tables_dir: str, trimmed: bool) -> tuple[DataFrame, BoostedTrees]:
+    """The population's rows and the boosted trees tuned and fitted on its training rows.
+
+    The model is saved with its scaler and the chosen settings, and read back for scoring.
+    """
+    suffix = "_trimmed" if trimmed else ""
+    rows = save_table(spark, _popularity_rows(spark, tables_dir, trimmed), f"popularity_rows{suffix}")
+    path = new_version(spark, f"boosted_popularity{suffix}_model")
+    fit_boosted(rows.where(F.col("split") == "train"), "avg_rating", MODEL_FEATURES, "author").save(spark, path)
+    return rows, BoostedTrees.load(spark, path)
+
+
+def boosted_popularity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of tuned gradient-boosted trees predicting authors' mean hits."""
+    rows, fitted = _boosted(spark, tables_dir, False)
+    return regression_metrics(fitted.transform(rows), "avg_rating")
+
+
+def boosted_popularity_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned boosted trees refitted without authors outside the interquartile fences."""
+    rows, fitted = _boosted(spark, tables_dir, True)
+    return regression_metrics(fitted.transform(rows), "avg_rating")
+
+
 def popularity_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of a tuned random forest predicting authors' mean hits."""
     rows, fitted = _forest(spark, tables_dir, False)
@@ -175,12 +200,12 @@ def scenario_grid(spark: SparkSession, tables_dir: str, grid: str = "narrow") ->
 
 
 def scenario_predictions(spark: SparkSession, tables_dir: str, grid: str = "narrow") -> DataFrame:
-    """Predicted mean hits of every what-if row by the tuned forest.
+    """Predicted mean hits of every what-if row by the tuned boosted trees.
 
     The narrow grid is scored by the model of all authors, the wide grid by
     the model without outliers. Written as the predictions table.
     """
-    _, fitted = _forest(spark, tables_dir, grid == "wide")
+    _, fitted = _boosted(spark, tables_dir, grid == "wide")
     rows = scenario_grid(spark, tables_dir, grid)
     pred = fitted.transform(rows).select(*MODEL_FEATURES, "pred_rating")
     return save_table(spark, pred, f"predictions_{grid}")

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quillstat.functions import (
     chapter_count,
@@ -54,6 +55,11 @@ def typed_works(works: DataFrame) -> DataFrame:
     return works.select(*typed_columns())
 
 
+def numeric_only(df: DataFrame) -> DataFrame:
+    """The columns whose type is a number, in their order; names and values don't matter."""
+    return df.select(*(F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, NumericType)))
+
+
 def load_works(works: DataFrame) -> DataFrame:
     """Typed works with a ``problem`` column.
 
