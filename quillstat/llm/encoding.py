@@ -37,8 +37,9 @@ SEED = 29
 
 WIDTHS = (8, 12, 20, 40)  # longest words merged side by side
 ROWS = 1 << 14            # words merged at a time
+ENCODED = 1 << 20         # bytes of text encoded at a time, one text at least
 DECODED = 1 << 20         # ids decoded at a time
-KEPT = 300_000            # cuts kept from one batch to the next
+KEPT = 300_000            # cuts kept for further texts
 
 _NEVER = 1 << 40  # more merges than any word has
 _PLACE, _DRAW = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -301,15 +302,14 @@ class Cuts:
         return ids[np.repeat(shift, sizes) + np.arange(sizes.sum())], sizes
 
 
-def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED,
-            key: str = "doc_id", text: str = "text", copy: str | None = None) -> DataFrame:
-    """Ids per row: ``key``, ``ids``. Rows of one key are cut apart by the column ``copy``."""
+def _encoder(model: str, dropout: float, key: str, text: str):
+    """What turns batches of ``key``, ``text`` and ``drawn`` into batches of ``key`` and ``ids``."""
     vocabulary = Vocabulary.load(model)
     merges = Merges.of(vocabulary)
 
     def run(batches):
         cuts = Cuts(vocabulary, merges)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, ENCODED):
             cut = [parts(" " + body) if body else [] for body in batch.column(text).to_pylist()]
             many = np.fromiter(map(len, cut), np.int64, len(cut))
             ends = np.cumsum(many)
@@ -322,13 +322,24 @@ def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = S
                 pa.array(offsets, pa.int32()), pa.array(values), mask=batch.column(text).is_null())
             yield pa.RecordBatch.from_arrays([batch.column(key), ids], [key, "ids"])
 
+    return run
+
+
+def _drawn(docs: DataFrame, key: str, text: str, seed: int, copy: str | None) -> DataFrame:
+    """Keys and texts with what their draws are keyed by."""
+    return docs.select(key, text, F.xxhash64(F.lit(seed), key, *([copy] if copy else [])).alias("drawn"))
+
+
+def encoded(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = SEED,
+            key: str = "doc_id", text: str = "text", copy: str | None = None) -> DataFrame:
+    """Ids per row: ``key``, ``ids``. Rows of one key are cut apart by the column ``copy``."""
     kind = docs.schema[key].dataType.simpleString()
-    drawn = F.xxhash64(F.lit(seed), key, *([copy] if copy else []))
-    return docs.select(key, text, drawn.alias("drawn")).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
+    return _drawn(docs, key, text, seed, copy).mapInArrow(
+        _encoder(model, dropout, key, text), f"`{key}` {kind}, ids array<int>")
 
 
-def decoded(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """All columns of ``rows`` and the text that its ids stand for."""
+def _decoder(model: str, ids: str, text: str):
+    """What adds the column ``text`` to batches with ids."""
     texts = Vocabulary.load(model).texts
     letters, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
     starts = np.cumsum(sizes) - sizes
@@ -347,13 +358,21 @@ def decoded(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
 
-    return rows.mapInArrow(run, StructType([*rows.schema, StructField(text, StringType())]))
+    return run
+
+
+def decoded(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """All columns of ``rows`` and the text that its ids stand for."""
+    return rows.mapInArrow(_decoder(model, ids, text), StructType([*rows.schema, StructField(text, StringType())]))
 
 
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids of every document, and its text decoded from them."""
+    """Ids of every document, and its text decoded from them, in one pass."""
     model = default_model()
-    return decoded(encoded(table(spark, folder, "documents"), model), model)
+    encode, decode = _encoder(model, DROPOUT, "doc_id", "text"), _decoder(model, "ids", "text")
+    docs = _drawn(table(spark, folder, "documents"), "doc_id", "text", SEED, None)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), f"doc_id {kind}, ids array<int>, text string")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ from quillstat.llm.words import grams, slices, words_of
 
 SHINGLE = 5
 PERCENT = 80
+PACK_BYTES = 1 << 20  # text whose sets go into one row
 CHUNK_SHINGLES = 4_000_000  # shingles of a block that one task holds
 
 _HALF = np.uint64(1 << 63)
@@ -96,7 +97,7 @@ def _packed_sets(docs: DataFrame) -> DataFrame:
     """Whole sets, many documents to a row; ``batch`` is the first document's id."""
 
     def build(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PACK_BYTES):
             sets = list(shingle_sets(batch.column("text")))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(

@@ -116,13 +116,13 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, one row at least."""
     for batch in batches:
         _, at = text_bytes(batch.column(text))
         first = 0
         while first < batch.num_rows:
-            upto = int(np.searchsorted(at, at[first] + BATCH_BYTES, "right")) - 1
+            upto = int(np.searchsorted(at, at[first] + size, "right")) - 1
             upto = min(max(upto, first + 1), batch.num_rows)
             yield batch.slice(first, upto - first)
             first = upto
