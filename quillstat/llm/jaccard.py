@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm.components import components
-from quillstat.llm.shared_keys import PACKED, buckets_for, found_elsewhere, packed
+from quillstat.llm.shared_keys import PACKED, buckets_for, found_counts, packed
 from quillstat.llm.stored import settled, table
 from quillstat.llm.words import grams, slices, words_of
 
@@ -90,7 +90,7 @@ def _common_shingles(docs: DataFrame, shingles: int) -> DataFrame:
                 yield from packed(keys, units, np.zeros(len(keys), np.int32), buckets)
 
     rows = docs.select("text").mapInArrow(send, PACKED)
-    return found_elsewhere(rows).groupBy("unit").agg(F.sum("found").alias("found"))
+    return found_counts(rows, buckets)
 
 
 def _packed_sets(docs: DataFrame) -> DataFrame:

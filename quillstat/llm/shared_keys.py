@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from quillstat.llm.words import mix
 
 KEYS_PER_BUCKET = 2_000_000
 PACKED = "bucket int, keys binary, units binary, places binary, known boolean"
@@ -102,3 +103,29 @@ def found_elsewhere(rows: DataFrame) -> DataFrame:
     """
     return rows.groupBy("bucket").applyInArrow(
         _found, "unit long, found long, places array<int>")
+
+
+def found_counts(rows: DataFrame, parts: int) -> DataFrame:
+    """Per unit: how many of its keys another unit has; ``unit, found``.
+
+    A unit has keys in many buckets. Each bucket sends its counts as packed arrays, one for each
+    of ``parts`` parts of the units, so that few rows move.
+    """
+    def send(rows: pa.Table) -> pa.Table:
+        counts = _found(rows)
+        units, found = counts["unit"].to_numpy(), counts["found"].to_numpy()
+        part = (mix(units.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        names, at = np.unique(part[order], return_index=True)
+        cuts = np.split(order, at[1:]) if len(names) else []
+        return pa.table({"part": names, **{
+            name: pa.array([values[cut].tobytes() for cut in cuts], pa.binary())
+            for name, values in (("units", units), ("found", found))}})
+
+    def add(rows: pa.Table) -> pa.Table:
+        units, which = np.unique(_joined(rows["units"].to_pylist(), np.int64), return_inverse=True)
+        total = np.bincount(which, _joined(rows["found"].to_pylist(), np.int64), len(units))
+        return pa.table({"unit": units, "found": total.astype(np.int64)})
+
+    return (rows.groupBy("bucket").applyInArrow(send, "part long, units binary, found binary")
+            .groupBy("part").applyInArrow(add, "unit long, found long"))
