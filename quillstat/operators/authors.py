@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstat.functions import calendar_week, count_value, split_list
+from quillstat.functions import calendar_week, chapter_count, count_value, split_list
 
 AUTHOR_NUMERIC_COLUMNS = [
     "total_posts", "avg_posts_year", "avg_posts_month", "avg_posts_week",
@@ -110,21 +110,27 @@ def author_length(joined: DataFrame) -> DataFrame:
 
     ``joined`` holds stored (text) counts, one row per works-row x text-row.
     """
-    w = count_value("word_count")
-    c = count_value(F.trim(F.substring_index(F.col("num_chapters"), "/", 1)))
-    return (joined.select("author", w.alias("w"), c.alias("c"))
-            .groupBy("author").agg(
-                F.min("w").alias("min_word_count"),
-                F.max("w").alias("max_word_count"),
-                F.avg("w").cast("double").alias("avg_word_count"),
-                F.min("c").alias("min_paragraph_count"),
-                F.max("c").alias("max_paragraph_count"),
-                F.avg("c").cast("double").alias("avg_paragraph_count")))
+    return typed_author_length(joined.select(
+        "author", count_value("word_count").alias("word_count"),
+        chapter_count("num_chapters").alias("num_chapters")))
+
+
+def typed_author_length(works: DataFrame) -> DataFrame:
+    """The same for works whose counts are numbers already."""
+    w, c = F.col("word_count"), F.col("num_chapters")
+    return works.groupBy("author").agg(
+        F.min(w).alias("min_word_count"),
+        F.max(w).alias("max_word_count"),
+        F.avg(w).cast("double").alias("avg_word_count"),
+        F.min(c).alias("min_paragraph_count"),
+        F.max(c).alias("max_paragraph_count"),
+        F.avg(c).cast("double").alias("avg_paragraph_count"))
 
 
 def work_tag_set(work_tags: DataFrame, kind: str) -> DataFrame:
-    """Distinct non-empty (work_id, tag) pairs of one tag kind over all tag rows."""
-    return (work_tags.select("work_id", F.explode(split_list(kind)).alias("tag"))
+    """Distinct non-empty (work_id, tag) pairs of one tag kind, held as joined text or arrays."""
+    tags = F.col(kind) if work_tags.schema[kind].dataType.typeName() == "array" else split_list(kind)
+    return (work_tags.select("work_id", F.explode(tags).alias("tag"))
             .where(F.col("tag") != "")
             .distinct())
 

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstat.session import table_path
+from quillstat.sources.published import publish, read_published
 from quillstat.sources.tables import read_table, typed_works
 
 
@@ -25,11 +26,14 @@ def new_version(spark: SparkSession, name: str) -> str:
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new version of the produced table ``name`` and return it read back.
+    """Write ``df`` as the current version of the produced table ``name`` and return it read back.
 
     Reading back cuts the lineage. Earlier versions stay, so results that were handed out
-    before remain readable.
+    before remain readable; :func:`produced_table` reads the current one.
     """
-    path = new_version(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return publish(spark, table_path(spark, name), {name: df})[name]
+
+
+def produced_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The current version of a produced table, None if there is none."""
+    return read_published(spark, table_path(spark, name), name)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quillstat.operators import authors as A
 from quillstat.operators.works import latest_order
 from quillstat.plans.common import save_table
 from quillstat.session import checkpoint_root, table_path
 from quillstat.sources import crawl as C
 from quillstat.sources.html import latest_cards, parse_listing_pages, parse_work_pages
-from quillstat.sources.tables import WORK_TEXT_COLUMNS, read_table, typed_columns
+from quillstat.sources.published import publish, read_published
+from quillstat.sources.tables import (
+    TAG_KINDS, WORK_TEXT_COLUMNS, load_work_tags, load_work_texts, read_table, typed_columns)
 
 # Address prefix of the listing pages in the catalogue these jobs were built for.
 LISTING_BASE = "https://fiction.example.org/tags/Skyward%20Reach%20Saga/works?page="
@@ -32,10 +37,8 @@ def extract_listing_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cards = C.card_works(_listing_cards(spark, tables_dir)).select(*_WORK_COLUMNS)
     out = save_table(spark, cards, "listing_cards")
-    out.where(F.col("error").isNull()).drop("error").write.mode("overwrite") \
-        .parquet(table_path(spark, "crawled_works"))
-    out.where(F.col("error").isNotNull()).write.mode("overwrite") \
-        .parquet(table_path(spark, "card_quarantine"))
+    save_table(spark, out.where(F.col("error").isNull()).drop("error"), "crawled_works")
+    save_table(spark, out.where(F.col("error").isNotNull()), "card_quarantine")
     return out
 
 
@@ -54,8 +57,7 @@ def extract_work_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish date and body of each work's latest page; error pages quarantined apart."""
     parsed = parse_work_pages(read_table(spark, tables_dir, "work_pages"))
     out = save_table(spark, C.latest_work_bodies(parsed), "work_bodies")
-    out.where(F.col("error").isNotNull()).write.mode("overwrite") \
-        .parquet(table_path(spark, "work_page_quarantine"))
+    save_table(spark, out.where(F.col("error").isNotNull()), "work_page_quarantine")
     return out
 
 
@@ -115,47 +117,86 @@ def with_raw_texts(typed: DataFrame, raw: DataFrame | None = None) -> DataFrame:
                         *[F.col(c).cast("string").alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS])
 
 
-def merge_works(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | None = None) -> DataFrame:
     """One current row per work over stored works and newly extracted cards.
 
     ``stored`` comes from :func:`with_raw_texts`; ``new_rows`` are typed card
     rows without error. The latest update wins, then the most hits, then a
     crawled row over a stored one, then the latest page fetch, the lowest page
     and position, then the remaining figures and texts. ``source`` tells
-    whether the winner came from the crawl. Re-running the merge on its own
-    output with the same pages gives the same rows.
+    whether the winner came from the crawl, and ``fetched_at``, ``page_id`` and
+    ``position`` from where. ``crawled`` may hold such winners of earlier
+    merges: the best row is the same whatever the order and number of merges.
     """
+    place = ["fetched_at", "page_id", "position"]
     s = stored.select(*WORK_TEXT_COLUMNS, *[f"_raw_{c}" for c in WORK_TEXT_COLUMNS],
                       F.lit(False).alias("_is_new"),
-                      F.lit(None).cast("timestamp").alias("_fetched_at"),
-                      F.lit(None).cast("bigint").alias("_page_id"),
-                      F.lit(None).cast("int").alias("_position"))
-    n = new_rows.select(
-        *WORK_TEXT_COLUMNS,
-        *[F.col(c).cast("string").alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS],
-        F.lit(True).alias("_is_new"),
-        F.col("fetched_at").alias("_fetched_at"),
-        F.col("page_id").alias("_page_id"),
-        F.col("position").alias("_position"))
+                      *[F.lit(None).cast(new_rows.schema[c].dataType).alias(f"_{c}") for c in place])
+    for cards in [new_rows] if crawled is None else [new_rows, crawled]:
+        s = s.unionByName(cards.select(
+            *WORK_TEXT_COLUMNS,
+            *[F.col(c).cast("string").alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS],
+            F.lit(True).alias("_is_new"), *[F.col(c).alias(f"_{c}") for c in place]))
     rn = F.row_number().over(Window.partitionBy("work_id").orderBy(*upsert_order()))
-    return (s.unionByName(n).withColumn("_rn", rn).where(F.col("_rn") == 1)
+    return (s.withColumn("_rn", rn).where(F.col("_rn") == 1)
             .select(*WORK_TEXT_COLUMNS,
                     F.when(F.col("_is_new"), F.lit("crawl")).otherwise(F.lit("stored"))
-                    .alias("source")))
+                    .alias("source"), *[F.col(f"_{c}").alias(c) for c in place]))
 
 
 def upsert_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge works extracted from the new listing pages into the stored works.
 
-    The merged rows are written as the produced works table, keyed by
-    work_id. The merge is checkpointed before the write, so the write never
-    reads the folder it replaces and a re-run with the same pages writes the
-    same rows.
+    The merged rows are written as the current version of the produced works
+    table, keyed by work_id; a re-run with the same pages writes the same rows.
     """
-    checkpoint_root(spark)
     new_rows = C.card_works(_listing_cards(spark, tables_dir)).where(F.col("error").isNull())
     stored = with_raw_texts(None, read_table(spark, tables_dir, "works"))
-    merged = merge_works(stored, new_rows).checkpoint(eager=True)
-    target = table_path(spark, "works")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return save_table(spark, merge_works(stored, new_rows).select(*WORK_TEXT_COLUMNS, "source"), "works")
+
+
+def refresh_authors(spark: SparkSession, tables_dir: str, catalogue: str | None = None) -> DataFrame:
+    """Bring a new crawl batch into the catalogue and rebuild its author table, in one step.
+
+    The catalogue holds current works, tags, texts, authors and quarantined cards and pages.
+    All of its tables are published together: a job that dies leaves the last state, and a
+    rerun with the same pages adds nothing. What earlier batches brought stays. ``catalogue``
+    names its folder; without it each folder of stored tables has a catalogue of its own.
+    """
+    checkpoint_root(spark)
+    folder = catalogue or table_path(spark, f"catalogue-{crc32(tables_dir.encode()):08x}")
+    cards = _listing_cards(spark, tables_dir).checkpoint()  # pages are parsed once
+    pages = C.latest_work_bodies(parse_work_pages(read_table(spark, tables_dir, "work_pages"))).checkpoint()
+    typed_cards = C.card_works(cards)
+
+    held = read_published(spark, folder, "works")
+    works = merge_works(with_raw_texts(None, read_table(spark, tables_dir, "works")),
+                        typed_cards.where(F.col("error").isNull()),
+                        None if held is None else held.where("source = 'crawl'")).checkpoint()
+
+    tags = load_work_tags(read_table(spark, tables_dir, "work_tags")).unionByName(
+        C.card_tag_lists(cards).select("work_id", *TAG_KINDS)).distinct()
+    held_tags = read_published(spark, folder, "work_tags")
+    new_tags = (tags if held_tags is None else tags.subtract(held_tags)).checkpoint()
+
+    stored_texts = load_work_texts(read_table(spark, tables_dir, "work_texts")).drop("bad_date")
+    new_texts = C.assemble_texts(C.card_texts(cards), pages).join(
+        stored_texts.select("work_id"), "work_id", "left_anti")
+    texts, held_texts = stored_texts.unionByName(new_texts), read_published(spark, folder, "work_texts")
+    if held_texts is not None:
+        texts = texts.join(held_texts.select("work_id"), "work_id", "left_anti")
+
+    def whole(new: DataFrame, old: DataFrame | None) -> DataFrame:
+        return new if old is None else new.unionByName(old.select(*new.columns))
+
+    with_text = whole(texts.select("work_id"), None if held_texts is None else held_texts.select("work_id"))
+    authors = A.author_features(
+        A.author_cadence(A.post_buckets(works)), A.author_popularity(works),
+        A.typed_author_length(works.join(with_text, "work_id", "left_semi")),
+        A.author_top_tags(works, whole(new_tags, held_tags)))
+    return publish(
+        spark, folder,
+        {"works": works, "authors": authors,
+         "card_quarantine": typed_cards.where(F.col("error").isNotNull()),
+         "work_page_quarantine": pages.where(F.col("error").isNotNull())},
+        {"work_tags": new_tags, "work_texts": texts})["authors"]

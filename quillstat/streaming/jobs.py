@@ -1,28 +1,34 @@
-"""Structured Streaming ingestion: listing cards, work texts and author hit statistics.
+"""Structured Streaming ingestion: listing cards, work texts and author statistics.
 
-Each job reads a folder where page (or works) files land, keeps its result in
-Spark's state store keyed by the result key, and records progress in a
-checkpoint folder, so a restart neither loses nor repeats input. Results are
-order-independent: the kept value per key is a maximum over a total order,
-and counts are sums, so arrival order, batching and restarts do not change
-the outcome.
+Each job reads a folder where page or works files land and keeps a table with one current row
+per key in its target folder. Progress is recorded in a checkpoint folder, so a restart neither
+loses nor repeats input.
 
-Sinks are upserts by key: every micro-batch writes the keys it changed into
-``<target>/changes/batch=<id>`` (overwritten on replay, so a batch is written
-exactly once), and :func:`current` reads the latest change per key.
+Every micro-batch publishes the rows it changes as a new part of the table
+(:mod:`quillstat.sources.published`), and :func:`current` picks the one row per key that counts;
+when a run ends, the table is rewritten to just these rows. Rows of pages are ranked by their own
+values, so no state is kept for them. Author statistics keep counts in Spark's state store,
+where sums commute. Hence arrival order, batching, restarts and repeated batches don't change
+the outcome.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quillstat.functions import count_value
+from quillstat.functions import calendar_week, count_value, parse_date_text
+from quillstat.session import checkpoint_root
 from quillstat.sources import crawl as C
 from quillstat.sources.html import parse_listing_pages, parse_work_pages
+from quillstat.sources.published import publish, read_published
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -35,82 +41,76 @@ CARD_FIELDS = ["title", "author", "date_updated", "rating", "pairing", "warning"
                "num_bookmarks", "num_hits"]
 
 
-def _upsert_sink(target: str):
-    def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(os.path.join(target, "changes", f"batch={batch_id}"))
-    return write
+def _best(rows: DataFrame, keys: list, order: list[Column]) -> DataFrame:
+    """The first row per key in the given order."""
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rn", first).where(F.col("_rn") == 1).drop("_rn")
+
+
+def current(spark: SparkSession, target: str, keys: list, order: list[Column] | None = None) -> DataFrame:
+    """The current row per key of a table kept by these jobs; by default the one written last."""
+    return _best(read_published(spark, target, "rows"), keys, order or [F.desc("batch")]).drop("batch")
+
 
+def quarantined(spark: SparkSession, target: str) -> DataFrame:
+    """Rows with an error that were left out of a table, each once."""
+    return read_published(spark, target, "quarantine").distinct()
 
-def current(spark: SparkSession, target: str, keys: list) -> DataFrame:
-    """The latest change per key of an upsert table written by these jobs."""
-    changes = spark.read.parquet(os.path.join(target, "changes"))
-    latest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
-    return changes.withColumn("_rn", latest).where(F.col("_rn") == 1).drop("_rn", "batch")
 
+def _keep_current(spark: SparkSession, stream, target: str, checkpoint: str, keys: list,
+                  order: list[Column] | None = None, error: str | None = None) -> None:
+    """Run a stream over all input there is, and keep the table in ``target`` current.
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+    Rows whose ``error`` is set go to the quarantine table instead.
+    """
+    checkpoint_root(spark)
+    order = order or [F.desc("batch")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch", F.lit(batch_id))
+        if error is None:
+            publish(spark, target, {}, {"rows": rows})
+            return
+        rows = rows.checkpoint()  # pages are parsed once
+        good = rows.where(F.col(error).isNull()).drop(error)
+        publish(spark, target, {}, {"rows": _best(good, keys, order),
+                                    "quarantine": rows.where(F.col(error).isNotNull()).drop("batch")})
+
+    run = stream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run.awaitTermination()
+    held = read_published(spark, target, "rows")
+    if held is not None:
+        publish(spark, target, {"rows": _best(held, keys, order)})
 
 
 def run_listing_extract(spark: SparkSession, source: str, target: str, checkpoint: str,
                         files_per_batch: int = 1000) -> DataFrame:
     """Extract works from listing pages landing in ``source``; newest card per work.
 
-    Cards with an error go to ``<target>_quarantine`` (appended once per
-    batch). The kept card per work is the one from the latest fetched page,
-    then the lowest page and position.
+    The kept card per work is the one from the latest fetched page, then the lowest page and
+    position. Cards with an error are quarantined.
     """
     pages = (spark.readStream.schema(LISTING_SCHEMA)
              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    cards = C.card_works(parse_listing_pages(pages).where(F.col("position") > 0))
-    quarantine = os.path.join(os.path.dirname(target), os.path.basename(target) + "_quarantine")
-
-    def quarantine_sink(batch: DataFrame, batch_id: int):
-        (batch.where(F.col("error").isNotNull()).write.mode("overwrite")
-         .parquet(os.path.join(quarantine, f"batch={batch_id}")))
-
-    _run(cards.writeStream.foreachBatch(quarantine_sink),
-         os.path.join(checkpoint, "quarantine"))
-    good = cards.where(F.col("error").isNull())
-    rank = F.struct(F.col("fetched_at"), (-F.col("page_id")).alias("neg_page"),
-                    (-F.col("position")).alias("neg_pos"),
-                    *[F.col(c) for c in CARD_FIELDS], F.col("page_id"), F.col("position"))
-    best = good.groupBy("work_id").agg(F.max(rank).alias("b"))
-    flat = best.select("work_id", F.col("b.page_id").alias("page_id"),
-                       F.col("b.position").alias("position"),
-                       F.col("b.fetched_at").alias("fetched_at"),
-                       *[F.col(f"b.{c}").alias(c) for c in CARD_FIELDS])
-    _run(flat.writeStream.outputMode("update").foreachBatch(_upsert_sink(target)),
-         os.path.join(checkpoint, "works"))
-    return current(spark, target, ["work_id"])
+    cards = C.card_works(parse_listing_pages(pages).where(F.col("position") > 0)).select(
+        "work_id", "page_id", "position", "fetched_at", *CARD_FIELDS, "error")
+    order = [F.desc("fetched_at"), F.asc("page_id"), F.asc("position"), *map(F.desc, CARD_FIELDS)]
+    _keep_current(spark, cards.writeStream, target, checkpoint, ["work_id"], order, "error")
+    return current(spark, target, ["work_id"], order)
 
 
 def run_work_text_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                          files_per_batch: int = 1000) -> DataFrame:
     """Extract bodies from work pages landing in ``source``; latest good page per work.
 
-    Pages without a publish date or body go to ``<target>_quarantine`` and
-    never replace a good page.
+    Pages without a publish date or body are quarantined and never replace a good page.
     """
     pages = (spark.readStream.schema(WORK_PAGE_SCHEMA)
              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     bodies = C.work_bodies(parse_work_pages(pages))
-    quarantine = os.path.join(os.path.dirname(target), os.path.basename(target) + "_quarantine")
-
-    def quarantine_sink(batch: DataFrame, batch_id: int):
-        (batch.where(F.col("error").isNotNull()).write.mode("overwrite")
-         .parquet(os.path.join(quarantine, f"batch={batch_id}")))
-
-    _run(bodies.writeStream.foreachBatch(quarantine_sink), os.path.join(checkpoint, "quarantine"))
-    good = bodies.where(F.col("error").isNull())
-    best = good.groupBy("work_id").agg(F.max(F.struct("fetched_at", "publish_date", "body"))
-                                       .alias("b"))
-    flat = best.select("work_id", "b.fetched_at", "b.publish_date", "b.body")
-    _run(flat.writeStream.outputMode("update").foreachBatch(_upsert_sink(target)),
-         os.path.join(checkpoint, "texts"))
-    return current(spark, target, ["work_id"])
+    order = [F.desc("fetched_at"), F.desc("publish_date"), F.desc("body")]
+    _keep_current(spark, bodies.writeStream, target, checkpoint, ["work_id"], order, "error")
+    return current(spark, target, ["work_id"], order)
 
 
 def run_author_popularity(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -127,8 +127,7 @@ def run_author_popularity(spark: SparkSession, source: str, target: str, checkpo
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     counts = (rows.select("author", count_value("num_hits").alias("hits"))
               .groupBy("author", "hits").agg(F.count(F.lit(1)).alias("n")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(target)),
-         os.path.join(checkpoint, "counts"))
+    _keep_current(spark, counts.writeStream.outputMode("update"), target, checkpoint, ["author", "hits"])
     return author_stats_from_counts(current(spark, target, ["author", "hits"]))
 
 
@@ -140,3 +139,57 @@ def author_stats_from_counts(counts: DataFrame) -> DataFrame:
         F.percentile(F.col("hits").cast("double"), F.lit(0.5), F.col("n")).cast("double")
         .alias("med_rating"),
         (F.sum(F.col("hits") * F.col("n")) / F.sum("n")).cast("double").alias("avg_rating"))
+
+
+_CADENCE = "author string, total_posts long, avg_posts_year double, avg_posts_month double, avg_posts_week double"
+
+
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows per author and bucket of each batch, so that few rows of a prolific author are shuffled."""
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["author", "bucket"]).aggregate([([], "count_all")])
+        yield from counts.rename_columns(["author", "bucket", "n"]).combine_chunks().to_batches()
+
+
+def cadence_of(buckets: np.ndarray) -> tuple[float, float, float]:
+    """Mean buckets per active year, month and week of distinct (year, month, week) buckets.
+
+    A bucket is year * 10,000 + month * 100 + week. A year's mean over its active months is its
+    number of buckets over that of its active months, and alike for weeks.
+    """
+    year, many = np.unique(buckets // 10_000, return_counts=True)
+    months = np.unique(np.unique(buckets // 100) // 100, return_counts=True)[1]
+    weeks = np.unique(np.unique(buckets // 10_000 * 100 + buckets % 100) // 100, return_counts=True)[1]
+    return float(many.mean()), float((many / months).mean()), float((many / weeks).mean())
+
+
+def _update_cadence(key, frames, state) -> Iterator[pd.DataFrame]:
+    """Add arriving counts to an author's posts and distinct buckets, and give the new figures."""
+    total, known = state.get if state.exists else (0, [])
+    found = [np.array(known, np.int64)]
+    for pdf in frames:
+        total += int(pdf["n"].sum())
+        found.append(pdf["bucket"].to_numpy(np.int64))
+    buckets = np.unique(np.concatenate(found))
+    state.update((total, buckets.tolist()))
+    yield pd.DataFrame([[key[0], total, *cadence_of(buckets)]], columns=[
+        "author", "total_posts", "avg_posts_year", "avg_posts_month", "avg_posts_week"])
+
+
+def run_author_cadence(spark: SparkSession, source: str, target: str, checkpoint: str,
+                       schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Each author's posting cadence over all dated works rows landing in ``source``.
+
+    An author's state is the number of posts and the distinct calendar buckets, a few dozen for
+    each active year, however many works there are.
+    """
+    rows = (spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    day = parse_date_text("date_updated")
+    bucket = F.year(day) * 10_000 + F.month(day) * 100 + calendar_week(day)
+    counts = rows.select("author", bucket.cast("long").alias("bucket")).where(
+        F.col("bucket").isNotNull()).mapInArrow(_combined, "author string, bucket long, n long")
+    cadence = counts.groupBy("author").applyInPandasWithState(
+        _update_cadence, _CADENCE, "total long, buckets array<long>", "update", GroupStateTimeout.NoTimeout)
+    _keep_current(spark, cadence.writeStream.outputMode("update"), target, checkpoint, ["author"])
+    return current(spark, target, ["author"])
