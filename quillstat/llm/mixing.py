@@ -137,8 +137,12 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixed documents, shard by shard in random order; a repeated one has a row per ``pass``."""
+    """The mixed documents, shard by shard in random order; a repeated one has a row per ``pass``.
+
+    A column ``pass`` of the documents gives way to that of the mix; all others stay.
+    """
     sizes = settled(document_sizes(docs))
     mix = mixed(sizes, settled(source_targets(sizes)))
-    return (docs.join(mix.select("doc_id", "pass", "shard", "place"), "doc_id")
-            .repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns, "pass"))
+    rows = docs.drop("pass").select("doc_id", F.struct("*").alias("row"))
+    return (rows.join(mix.select("doc_id", "pass", "shard", "place"), "doc_id")
+            .repartition("shard").sortWithinPartitions("shard", "place").select("row.*", "pass"))

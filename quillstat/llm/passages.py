@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm.shared_keys import PACKED, buckets_for, found_elsewhere, packed
-from quillstat.llm.stored import settled, table
+from quillstat.llm.stored import settled, table, unused
 from quillstat.llm.words import Words, grams, slices, words_of
 
 PASSAGE = 50
@@ -233,10 +233,11 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The documents with the stretches in ``spans`` cut out of their texts.
 
     White space after a cut stretch goes with it. Other columns stay, but for ``n_chars``,
-    which follows the new text where it exists.
+    which follows the new text where it exists; their names don't matter.
     """
+    name = unused(docs, "cuts")
     cuts = spans.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("first_word", "end_word"))).alias("cuts"))
+        F.array_sort(F.collect_list(F.struct("first_word", "end_word"))).alias(name))
 
     def cut(texts, cuts):
         out = []
@@ -256,15 +257,15 @@ def without_passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     def apply(batches):
         for batch in batches:
-            rows = pa.array(cut(batch.column("text").to_pylist(), batch.column("cuts").to_pylist()),
+            rows = pa.array(cut(batch.column("text").to_pylist(), batch.column(name).to_pylist()),
                             pa.string())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in fields), rows], [*fields, "text"])
 
     joined = docs.join(cuts, "doc_id", "left")
-    whole = joined.where("cuts is null").select(docs.columns)
+    whole = joined.where(F.col(name).isNull()).select(docs.columns)
     schema = docs.select(*fields, "text").schema
-    changed = joined.where("cuts is not null").mapInArrow(apply, schema)
+    changed = joined.where(F.col(name).isNotNull()).mapInArrow(apply, schema)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return whole.unionByName(changed.select(docs.columns))

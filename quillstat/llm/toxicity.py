@@ -104,14 +104,22 @@ def scored(rows: DataFrame, chain: list[tuple[str, object, float]]) -> DataFrame
     return rows.drop("features")
 
 
-def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability that each document is of low quality, and then that it is toxic."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    labels = table(spark, folder, "labels").where("quality is not null and toxic is not null").select(
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Probability that each document is of low quality, and then that it is toxic.
+
+    ``labels`` holds ``doc_id``, ``quality`` and ``toxic`` (0 or 1); rows with a null are not
+    used. Without any label of a document nothing can be learned: probabilities are null, and
+    no document is called toxic.
+    """
+    docs = docs.select("doc_id", "text")
+    labels = labels.where("quality is not null and toxic is not null").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     share = min(1.0, SAMPLE / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = settled(with_words(docs.join(chosen, "doc_id")))
+    if sample.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return docs.select("doc_id", unknown.alias("p_low_quality"), unknown.alias("p_toxic"), F.lit(False).alias("toxic"))
     categories = ["low_quality", "toxic"]
     counter = CountVectorizerModel.from_vocabulary(
         telling_words(sample, categories), inputCol="words", outputCol="features")
@@ -119,3 +127,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     chain = fit_chain(settled(counter.transform(sample).drop("words")), categories)
     found = scored(counter.transform(with_words(docs)).drop("words"), chain)
     return found.select("doc_id", "p_low_quality", F.col("p_toxic"), F.col("is_toxic").alias("toxic"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Low quality and toxicity of every document, learned from the labelled ones."""
+    return judged(table(spark, folder, "documents"), table(spark, folder, "labels"))
