@@ -227,19 +227,28 @@ def date_histogram(df: DataFrame, col: str, days: int = 300) -> DataFrame:
             .orderBy("span_start"))
 
 
-def density_2d(df: DataFrame, x: str, y: str, bins: int = 30) -> DataFrame:
-    """Point counts on a ``bins`` x ``bins`` grid, each axis binned by its own range."""
+def density_2d(df: DataFrame, x: str, y: str, bins: int = 30, edges: bool = False) -> DataFrame:
+    """Point counts on a ``bins`` x ``bins`` grid, each axis binned by its own range.
+
+    ``edges`` adds the lower ends ``x_lower`` and ``y_lower`` of the bins.
+    """
     pts = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     s = one_row(pts.agg(F.min("x").alias("xlo"), F.max("x").alias("xhi"),
                         F.min("y").alias("ylo"), F.max("y").alias("yhi")))
     if s["xlo"] is None:
-        return df.sparkSession.createDataFrame([], "x_bin int, y_bin int, n bigint")
+        return df.sparkSession.createDataFrame(
+            [], "x_bin int, y_bin int, n bigint" + ", x_lower double, y_lower double" * edges)
     kx = bins if s["xhi"] > s["xlo"] else 1
     ky = bins if s["yhi"] > s["ylo"] else 1
-    return (pts.select(_bin_expr(F.col("x"), s["xlo"], s["xhi"], kx).alias("x_bin"),
-                       _bin_expr(F.col("y"), s["ylo"], s["yhi"], ky).alias("y_bin"))
-            .groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n")))
+    counts = (pts.select(_bin_expr(F.col("x"), s["xlo"], s["xhi"], kx).alias("x_bin"),
+                         _bin_expr(F.col("y"), s["ylo"], s["yhi"], ky).alias("y_bin"))
+              .groupBy("x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n")))
+    if edges:
+        for axis in "xy":
+            lo, hi = s[f"{axis}lo"], s[f"{axis}hi"]
+            counts = counts.withColumn(f"{axis}_lower", F.lit(lo) + (F.col(f"{axis}_bin") - 1) * F.lit(hi - lo) / bins)
+    return counts
 
 
 # --------------------------------------------------------------------------- kernel density
@@ -266,9 +275,12 @@ def kde_bandwidth(df: DataFrame, col: str) -> dict:
     return {"n": n, "bw": bw, "lo": s["lo"], "hi": s["hi"]}
 
 
-def kernel_density(df: DataFrame, col: str, points: int = 512) -> DataFrame:
+def kernel_density(df: DataFrame, col: str, points: int = 512,
+                   ends: tuple[float, float] | None = None) -> DataFrame:
     """Exact Gaussian KDE on an even grid of ``points`` from min - 3 bw to max + 3 bw.
 
+    ``ends`` sets another first and last point. ``df`` is read three times, so it should be stored.
+
     Values are first reduced to (value, count); each task then adds its
     values' kernels onto the grid with NumPy and emits one partial row per
     grid point, and a ``groupBy`` sums the partials. No pairs are formed
@@ -279,7 +291,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 512) -> DataFrame:
     if not p["n"]:
         return spark.createDataFrame([], "point int, x double, density double")
     n, bw = p["n"], p["bw"]
-    a, b = p["lo"] - 3 * bw, p["hi"] + 3 * bw
+    a, b = ends or (p["lo"] - 3 * bw, p["hi"] + 3 * bw)
     grid = np.linspace(a, b, points)
     vc = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
           .groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w")))

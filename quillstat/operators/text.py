@@ -11,7 +11,7 @@ words, and it is aggregated map-side before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,16 @@ def word_stats(lines: DataFrame, line: str = "line") -> DataFrame:
         F.min("w").cast("bigint").alias("min_words_line"))
 
 
+def story_measures(body: str) -> list[Column]:
+    """The line and word figures of :func:`word_stats` for a single body."""
+    lines = F.split(F.col(body), "\r?\n", -1)
+    words = F.transform(lines, lambda line: _spaces(line) + 1)
+    total = F.aggregate(words, F.lit(0), lambda s, w: s + w)
+    letters = F.aggregate(lines, F.lit(0), lambda s, line: s + F.length(line) - _spaces(line))
+    return [F.size(lines).alias("n_lines"), total.alias("n_words"), (letters / total).alias("mean_word_length"),
+            (total / F.size(lines)).alias("mean_words_per_line"), F.array_max(words).alias("max_words_line")]
+
+
 def word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     """Occurrences of every distinct word (exact text; the empty word included)."""
     return (lines.select(F.explode(F.split(F.col(line), " ", -1)).alias("word"))

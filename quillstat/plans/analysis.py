@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quillstat.operators import stats as S
 from quillstat.operators import works as W
 from quillstat.operators.authors import AUTHOR_NUMERIC_COLUMNS, MODEL_FEATURES
-from quillstat.operators.authors import author_popularity
 from quillstat.operators.ranking import top_k
 from quillstat.plans.authors import build_author_features
 from quillstat.plans.common import works_typed
@@ -43,7 +42,9 @@ def kudos_hits_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_rating_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian KDE of authors' mean hits on a 512-point grid."""
-    return S.kernel_density(author_popularity(works_typed(spark, tables_dir)), "avg_rating", 512)
+    checkpoint_root(spark)
+    means = works_typed(spark, tables_dir).groupBy("author").agg(F.avg("num_hits").alias("avg_rating"))
+    return S.kernel_density(means.checkpoint(), "avg_rating", 512)
 
 
 def hits_kudos_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

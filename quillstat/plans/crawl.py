@@ -144,15 +144,24 @@ def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | Non
                     .alias("source"), *[F.col(f"_{c}").alias(c) for c in place]))
 
 
+def crawled_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed works of the new listing pages, cards with an error left out."""
+    return C.card_works(_listing_cards(spark, tables_dir)).where(F.col("error").isNull())
+
+
+def merged_works(spark: SparkSession, tables_dir: str, cards: DataFrame) -> DataFrame:
+    """One current row per work over the stored works and ``cards``."""
+    return merge_works(with_raw_texts(None, read_table(spark, tables_dir, "works")), cards)
+
+
 def upsert_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge works extracted from the new listing pages into the stored works.
 
     The merged rows are written as the current version of the produced works
     table, keyed by work_id; a re-run with the same pages writes the same rows.
     """
-    new_rows = C.card_works(_listing_cards(spark, tables_dir)).where(F.col("error").isNull())
-    stored = with_raw_texts(None, read_table(spark, tables_dir, "works"))
-    return save_table(spark, merge_works(stored, new_rows).select(*WORK_TEXT_COLUMNS, "source"), "works")
+    merged = merged_works(spark, tables_dir, crawled_works(spark, tables_dir))
+    return save_table(spark, merged.select(*WORK_TEXT_COLUMNS, "source"), "works")
 
 
 def refresh_authors(spark: SparkSession, tables_dir: str, catalogue: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from quillstat.plans.oracle import reference_sql
 from tests.compare import assert_same, duck
 
-MODULES = ["authors", "analysis", "tables", "text", "models", "crawl"]
+MODULES = ["authors", "analysis", "tables", "text", "models", "crawl", "insights"]
 
 
 def job(name):
