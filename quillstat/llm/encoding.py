@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quillstat.llm.pieces import Vocabulary, default_model, parts
-from quillstat.llm.stored import table
+from quillstat.llm.stored import python_batches, table, written
 from quillstat.llm.words import mix, slices
 
 DROPOUT = 0.1
@@ -376,5 +376,10 @@ def document_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Ids of the given documents; the passes of a repeated one are cut apart."""
-    return encoded(docs, default_model(), copy="pass" if "pass" in docs.columns else None)
+    """Ids of the given documents; the passes of a repeated one are cut apart.
+
+    Written at once, with few texts at a time between Spark and Python: batches of long texts
+    would take more memory than the encoder itself.
+    """
+    with python_batches(spark, 1000):
+        return written(encoded(docs, default_model(), copy="pass" if "pass" in docs.columns else None))
