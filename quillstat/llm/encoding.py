@@ -321,6 +321,7 @@ def _encoder(model: str, dropout: float, key: str, text: str):
             ids = pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()), pa.array(values), mask=batch.column(text).is_null())
             yield pa.RecordBatch.from_arrays([batch.column(key), ids], [key, "ids"])
+        pa.default_memory_pool().release_unused()  # the worker stays for later jobs
 
     return run
 

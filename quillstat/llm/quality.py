@@ -31,6 +31,8 @@ CUTOFFS = (0.8, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)
 MAX_FALSE_REJECTION = 0.05
 LEVEL = 0.05
 
+MEASURED = 1 << 21  # bytes of text measured at a time, one text at least
+
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = 1
 _CHARACTER = np.ones(256, np.int64)  # bytes that begin a character
@@ -77,7 +79,7 @@ def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """Word, symbol, line and repetition counts of every whole text."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, MEASURED):
             words = words_of(batch.column(text))
             data, at = words.data, words.offsets
             raw = data.tobytes()
