@@ -1,12 +1,16 @@
 """Nearest neighbours by inner product with collision-counting hashing.
 
-Vectors are packed in blocks; each block keeps ``LINES`` random projections of its vectors
-as sorted arrays. Around a query's own projection a window is opened in every array. The
-vectors met in at least ``COLLISIONS`` windows are compared exactly. The windows then widen,
-which stands for hashing anew with wider buckets, until enough vectors lie closer than the
-window reaches. The last window covers the whole arrays: every vector is compared then, so
-queries with few or only distant neighbours get them all. Inner products become distances by one more
-component that lifts every vector to the length of the longest.
+Vectors are packed in blocks. Each block keeps many random projections of its vectors as sorted
+arrays. A query looks into the arrays in which its own projection lies furthest out, where few
+other vectors lie. Around that projection a window is opened in each of them. Vectors met in
+``COLLISIONS`` windows or more are compared exactly. The windows then widen, which stands for
+hashing anew with wider buckets, until the block's ``k`` best found are as near as the windows
+reach. A window reaches a nearness when a vector of exactly that nearness lies in it with chance
+one half; it is then compared with chance 0.81 (14 heads or more in 32 throws), and vectors
+nearer than that with a higher one.
+The last window covers the whole arrays: queries with few or only distant neighbours get them all.
+Inner products become angles by one more component that lifts every vector to the length of the
+longest.
 
 Queries are a stated set; they meet all vectors in blocks, and only each block's best go
 on. Edge cases: vectors that are null, zero, or hold null, infinite or undefined components
@@ -23,11 +27,14 @@ from pyspark.sql import functions as F
 from quillstat.llm.stored import settled, table
 
 NEAREST = 20
-LINES = 64
-COLLISIONS = 31
-WIDTHS = (0.25, 0.5, 1.0)  # half windows before the last, in lengths of the longest vector
-BLOCK = 8192        # vectors compared with one another by one task at a time
-MOST_TASKS = 20_000  # beyond, a task takes several pairs of blocks
+LINES = 1024        # sorted projections of a block
+WATCHED = 32        # of them, those that a query looks into
+COLLISIONS = 14     # windows that must hold a vector for it to be compared
+REACHES = (0.4, 0.3, 0.2, 0.1)  # nearness that the windows reach, one after the other
+BLOCK = 8192        # vectors in one index
+ASKED = 1024        # queries in one row
+ASKED_ROWS = 32     # rows of queries that one copy of a block serves
+MOST_TASKS = 20_000  # beyond, a task takes several blocks
 SEED = 5
 
 
@@ -63,32 +70,61 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, data: np.ndarray, longest: float, seed: int = SEED):
         self.ids, self.data, self.longest = ids, data, longest
-        lines = np.random.default_rng(seed).standard_normal((data.shape[1] + 1, LINES))
+        self.compared = 0  # exact comparisons so far
+        lines = np.random.default_rng(seed).standard_normal((data.shape[1] + 1, LINES)).astype(np.float32)
         self.lines = lines[:-1]
-        lift = np.sqrt(np.maximum(longest**2 - (data**2).sum(axis=1), 0))
-        at = (data @ self.lines + lift[:, None] * lines[-1]) / longest
-        self.order = np.argsort(at, axis=0).T.astype(np.int32).copy()
-        self.sorted = np.sort(at, axis=0).T.copy()
+        lift = np.sqrt(np.maximum(1 - ((data / longest)**2).sum(axis=1), 0))
+        at = self.lines.T @ (data / longest).astype(np.float32).T + np.outer(lines[-1], lift.astype(np.float32))
+        self.order = np.empty(at.shape, np.uint16)
+        for row, order in zip(at, self.order):
+            order[:] = np.argsort(row)
+            row[:] = row[order]
+        self.sorted = at
+
+    def windows(self, queries: np.ndarray):
+        """The lines each query watches, and where its windows begin and end in them, by reach."""
+        at = queries.astype(np.float32) @ self.lines
+        watched = np.argpartition(-np.abs(at), WATCHED, axis=1)[:, :WATCHED]
+        at = np.take_along_axis(at, watched, axis=1)
+        half = np.abs(at) * (1 - np.array(REACHES, np.float32))[:, None, None]
+        edges = np.stack([at - half, at + half])
+        places = np.empty(edges.shape, np.int32)
+        by_line = np.argsort(watched, axis=None)
+        starts = np.searchsorted(watched.ravel()[by_line], np.arange(LINES + 1))
+        flat, found = edges.reshape(-1, watched.size), places.reshape(-1, watched.size)
+        for line in np.flatnonzero(np.diff(starts)):
+            here = by_line[starts[line]:starts[line + 1]]
+            found[:, here] = np.searchsorted(self.sorted[line], flat[:, here])
+        return watched, places
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int):
         """For each query the positions and scores of its best vectors in the block."""
         length = np.sqrt((queries**2).sum(axis=1))
-        at = (queries / length[:, None]) @ self.lines
-        edges = [[np.array([np.searchsorted(s, at[:, j] + side) for j, s in enumerate(self.sorted)])
-                  for side in (-w, w)] for w in WIDTHS]
+        watched, (lows, highs) = self.windows(queries / length[:, None])
         for i, query in enumerate(queries):
-            for width, (low, high) in zip(WIDTHS, edges):
-                met = np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, i], high[:, i])])
-                near = np.flatnonzero(np.bincount(met, minlength=len(self.ids)) >= COLLISIONS)
-                near = near[self.ids[near] != own[i]]
-                rough = self.data[near] @ query
-                # inner product of vectors as far apart as the half window
-                close = length[i] * self.longest * (1 - width**2 / 2)
-                if np.count_nonzero(rough >= close) >= k:
+            orders = [self.order[line] for line in watched[i]]
+            hits = np.zeros(len(self.ids), np.int64)
+            hits[self.ids == own[i]] = -WATCHED  # a query doesn't find itself
+            near, rough = np.empty(0, np.int64), np.empty(0)
+            inner = None
+            for reach, low, high in zip(REACHES, lows[:, i].tolist(), highs[:, i].tolist()):
+                if inner is None:
+                    new = [o[a:b] for o, a, b in zip(orders, low, high)]
+                else:  # only what the wider windows add
+                    new = [o[a:b] for o, a, b in zip(orders, low, inner[0])]
+                    new += [o[a:b] for o, a, b in zip(orders, inner[1], high)]
+                inner = low, high
+                hits += np.bincount(np.concatenate(new), minlength=len(hits))
+                more = np.flatnonzero(hits >= COLLISIONS)
+                hits[more] = -WATCHED  # compared once
+                near = np.concatenate([near, more])
+                rough = np.concatenate([rough, self.data[more] @ query])
+                if np.count_nonzero(rough >= reach * length[i] * self.longest) >= k:
                     break
             else:  # the last window: all vectors
                 near = np.flatnonzero(self.ids != own[i])
                 rough = (self.data @ query)[near]
+            self.compared += len(near)
             if len(near) > k:
                 near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * length[i] * self.longest]
             score = (self.data[near] * query).sum(axis=1)  # equal vectors get equal scores
@@ -102,30 +138,42 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     longest = vectors.agg(F.max(length)).first()[0] or 1.0
     asked = vectors.where(is_query)
-    blocks, q_blocks = (max(1, -(-v.count() // BLOCK)) for v in (vectors, asked))
-    # every block of queries meets every block of vectors, each pair in a place of its own
-    tasks = min(blocks * q_blocks, MOST_TASKS)
-    places = ["block", "q_block", "dim"]
-    queries = _packed(asked, q_blocks).select(
-        F.col("block").alias("q_block"), "dim", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).repartition(tasks, *places)
+    blocks = max(1, -(-vectors.count() // BLOCK))
+    asked_blocks = max(1, -(-asked.count() // ASKED))
+    shares = -(-asked_blocks // ASKED_ROWS)
+    # a block of vectors and a share of the queries meet in a place of their own, the vectors first
+    place = ["block", "share", "dim"]
     indexed = _packed(vectors, blocks).select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("q_block")).repartition(tasks, *places)
+        "block", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "dim",
+        F.lit(False).alias("asked"), "ids", "data")
+    queries = _packed(asked, asked_blocks).select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        (F.col("block") % shares).alias("share"), "dim", F.lit(True).alias("asked"), "ids", "data")
+    tasks = min(4 * blocks * shares, MOST_TASKS)  # so that few places share a task
+    met = indexed.union(queries).repartition(tasks, *place).sortWithinPartitions(*place, "asked")
 
     def search(batches):
+        parts, index, at = [], None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, own = (np.frombuffer(row[c], np.int64) for c in ("ids", "q_ids"))
-                data, asked = (np.frombuffer(row[c]).reshape(-1, row["dim"]) for c in ("data", "q_data"))
-                found = list(CollisionIndex(ids, data, longest).search(asked, own, k))
-                many = [len(f[0]) for f in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(own, many)), *(pa.array(np.concatenate(c)) for c in zip(*found))],
-                    ["query_id", "vec_id", "score"])
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]  # one at a time: rows are large
+                ids = np.frombuffer(row["ids"], np.int64)
+                data = np.frombuffer(row["data"]).reshape(-1, row["dim"])
+                here = [row[c] for c in place]
+                if not row["asked"]:
+                    parts, index = ([] if at != here else parts) + [(ids, data)], None
+                    at = here
+                elif at == here:  # else the block has no vectors of this length
+                    if index is None:
+                        index = CollisionIndex(*map(np.concatenate, zip(*parts)), longest)
+                    found = list(index.search(data, ids, k))
+                    many = [len(f[0]) for f in found]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids, many)), *(pa.array(np.concatenate(c)) for c in zip(*found))],
+                        ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (indexed.join(queries, places)
-            .mapInArrow(search, "query_id long, vec_id long, score double")
+    return (met.mapInArrow(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

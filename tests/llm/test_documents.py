@@ -145,6 +145,18 @@ def test_neighbours_recall_and_ties(spark):
         assert found[40] == same[:20]
 
 
+def test_neighbours_are_found_with_few_comparisons():
+    rng = np.random.default_rng(8)
+    data = rng.normal(size=(8000, 64))
+    data /= np.sqrt((data**2).sum(axis=1))[:, None]
+    ids = np.arange(8000)
+    index = neighbours.CollisionIndex(ids, data, 1.0)
+    found = [set(near.tolist()) for near, _ in index.search(data[:200], ids[:200], 20)]
+    nearest = [set(np.argsort(-(data @ data[q]))[1:21].tolist()) for q in range(200)]
+    assert np.mean([len(a & b) / 20 for a, b in zip(found, nearest)]) >= 0.9
+    assert index.compared < 200 * 8000 / 5
+
+
 @pytest.mark.parametrize("many", [15, 900])
 def test_neighbours_beside_one_very_long_vector(spark, many):
     data = np.random.default_rng(6).normal(size=(many, 16))
