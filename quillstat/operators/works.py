@@ -11,6 +11,8 @@ from quillstat.functions import ratio
 from quillstat.operators.authors import work_tag_set
 from quillstat.sources.tables import WORK_TEXT_COLUMNS, typed_columns
 
+POPULAR_KINDS = ("relationships", "characters", "freeforms")
+
 
 def merge_works_texts(works: DataFrame, texts: DataFrame) -> DataFrame:
     """Inner join of works rows and text rows on work_id, no de-duplication.
@@ -89,13 +91,16 @@ def work_hits(works: DataFrame) -> DataFrame:
     return works.groupBy("work_id").agg(F.max("num_hits").alias("hits"))
 
 
-def tag_popularity(works: DataFrame, work_tags: DataFrame,
-                   kinds=("relationships", "characters", "freeforms")) -> DataFrame:
+def tags_by_kind(work_tags: DataFrame, kinds=POPULAR_KINDS) -> DataFrame:
+    """Distinct tags of each work: work_id, tag, kind."""
+    return reduce(DataFrame.unionByName, [
+        work_tag_set(work_tags, k).withColumn("kind", F.lit(k)) for k in kinds])
+
+
+def tag_popularity(works: DataFrame, work_tags: DataFrame, kinds=POPULAR_KINDS) -> DataFrame:
     """Works and hits per tag of each kind; a tag counts once per work."""
     hits = work_hits(works)
-    tagged = reduce(DataFrame.unionByName, [
-        work_tag_set(work_tags, k).withColumn("kind", F.lit(k)) for k in kinds])
-    return (tagged.join(hits, "work_id")
+    return (tags_by_kind(work_tags, kinds).join(hits, "work_id")
             .groupBy("kind", "tag")
             .agg(F.count(F.lit(1)).alias("n_works"),
                  F.sum("hits").cast("bigint").alias("total_hits"))

@@ -7,16 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillstat.functions import log_metric
+from quillstat.functions import log_metric, split_list
 from quillstat.models.features import assign_split
+from quillstat.models.tag_effects import expected_hits, fit_tag_effects
 from quillstat.operators import authors as A
 from quillstat.operators import stats as S
 from quillstat.operators.ranking import global_positions
 from quillstat.operators.text import story_measures, tokens
-from quillstat.operators.works import latest_works, work_hits
+from quillstat.operators.works import POPULAR_KINDS, latest_works, tags_by_kind, work_hits
 from quillstat.plans.authors import build_author_features
 from quillstat.plans.common import save_table, works_raw, works_typed
-from quillstat.plans.crawl import crawled_works, merged_works
+from quillstat.plans.crawl import crawled_works, extract_listing_tags, merged_works
 from quillstat.session import checkpoint_root
 from quillstat.sources.tables import read_table
 
@@ -161,3 +162,29 @@ def whatif_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
             rows += [(grid, feature, k, level) for k, level in enumerate(found, 1)]
     return save_table(spark, spark.createDataFrame(rows, "grid string, feature string, position int, level double"),
                       "scenario_levels")
+
+
+def tag_hit_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which characters, pairings and themes go with more hits, length and other tags held equal?"""
+    works = works_typed(spark, tables_dir).groupBy("work_id").agg(
+        F.max("num_hits").alias("hits"), F.max("word_count").alias("word_count")).where("hits > 0")
+    factors = fit_tag_effects(works, tags_by_kind(read_table(spark, tables_dir, "work_tags")))
+    return save_table(spark, factors, "tag_hit_factors")
+
+
+def new_work_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which newly crawled works draw more readers than their length and tags would suggest?
+
+    Expected hits are learned from the stored works alone.
+    """
+    cards = crawled_works(spark, tables_dir)
+    new = merged_works(spark, tables_dir, cards).join(
+        works_raw(spark, tables_dir).select("work_id"), "work_id", "left_anti")
+    lists = extract_listing_tags(spark, tables_dir)
+    tags = reduce(DataFrame.unionByName, [
+        lists.select("work_id", F.lit(kind).alias("kind"), F.explode(kind).alias("text"))
+        .select("work_id", "kind", F.explode(split_list("text")).alias("tag")) for kind in POPULAR_KINDS])
+    works = expected_hits(new.select("work_id", "title", "author", "num_hits", "word_count"),
+                          tags.where("tag != ''").distinct(), tag_hit_factors(spark, tables_dir))
+    return works.select("work_id", "title", "author", "num_hits", "expected_hits",
+                        (F.col("num_hits") / F.col("expected_hits")).alias("ratio"))
