@@ -55,6 +55,26 @@ def word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def most_frequent_words(lines: DataFrame, k: int, line: str = "line", tracked: int = 100_000) -> DataFrame:
+    """Exact counts of words that include the ``k`` most frequent ones and all ties with them.
+
+    A mergeable summary of ``tracked`` words names candidates, and only these are counted and
+    shuffled. A word that the summary leaves out occurs at most 7 / ``tracked`` of all times, or
+    as often as the summary's last candidate. Where the k-th candidate isn't above that, all
+    words are counted.
+    """
+    words = lines.select(F.explode(F.split(F.col(line), " ", -1)).alias("word"))
+    asked = 2 * k + 100
+    if asked > tracked // 10:
+        return word_counts(lines, line)
+    seen = words.agg(F.count("word").alias("n"), F.expr(f"approx_top_k(word, {asked}, {tracked})").alias("top")).first()
+    top = seen["top"] or []
+    counts = words.where(F.col("word").isin([r["item"] for r in top])).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    best = [r["n"] for r in counts.orderBy(F.desc("n")).limit(k).collect()]
+    missed = max(7 * seen["n"] / tracked, top[-1]["count"] if len(top) == asked else 0)
+    return counts if len(best) == k and best and best[-1] > missed else word_counts(lines, line)
+
+
 def tokens(col: str = "body"):
     """Lower-cased text cut at every white-space character, empty pieces dropped."""
     return F.filter(F.split(F.lower(F.col(col)), r"\s+", -1), lambda t: t != "")

@@ -31,7 +31,7 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_common_words(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
     """The ``k`` most frequent words, ties by word."""
-    counts = T.word_counts(_lines(spark, tables_dir))
+    counts = T.most_frequent_words(_lines(spark, tables_dir), k)
     return top_k(counts, k, [F.desc("n"), F.asc("word")]).select("rank", "word", "n")
 
 
