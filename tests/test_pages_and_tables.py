@@ -6,11 +6,13 @@ import datetime
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quillstat.plans.crawl import merge_works, with_raw_texts
 from quillstat.plans import tables
 from quillstat.sources import crawl as C
+from quillstat.sources import html as H
 from quillstat.sources import tables as TB
 from quillstat.sources.html import latest_cards, page_cards, parse_listing_pages, parse_work_pages
 
@@ -59,6 +61,28 @@ def test_card_fields_follow_selectors():
     assert cards[1]["author"] is None and cards[1]["date_text"] is None
 
 
+def long_pages(n: int, key: str) -> pa.RecordBatch:
+    """Pages made up for the test, each of 400,000 characters and more."""
+    page = PAGE.replace("</ol>", "</ol><dd class='published'>2024-05-06</dd><div id='chapters'>Once.</div>")
+    return pa.RecordBatch.from_pydict({
+        key: list(range(n)), "url": ["https://x.example/"] * n,
+        "fetched_at": [datetime.datetime(2026, 1, 1, tzinfo=datetime.UTC)] * n,
+        "html": [page + "x" * 400_000] * n})
+
+
+def test_cards_are_handed_on_while_pages_are_read():
+    parts = list(H._cards_of_batches(iter([long_pages(10, "page_id")])))
+    assert [p.num_rows for p in parts] == [9, 9, 9, 3]
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [(r["page_id"], r["position"], r["title"]) for r in rows] == [
+        (p, k, t) for p in range(10) for k, t in enumerate([None, "Salt & Stone", "Untitled"])]
+
+
+def test_pages_in_one_split_are_parsed_by_several_tasks(spark):
+    pages = spark.createDataFrame(pa.Table.from_batches([long_pages(12, "page_id")])).coalesce(1)
+    assert parse_listing_pages(pages).select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_typed_cards_and_errors(spark):
     pages = spark.createDataFrame(
         [(1, "https://x.example/tags/t/works?page=1", datetime.datetime(2026, 1, 1), PAGE),
