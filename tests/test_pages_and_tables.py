@@ -78,6 +78,13 @@ def test_cards_are_handed_on_while_pages_are_read():
         (p, k, t) for p in range(10) for k, t in enumerate([None, "Salt & Stone", "Untitled"])]
 
 
+def test_work_texts_are_handed_on_while_pages_are_read():
+    parts = list(H._work_pages_of_batches(iter([long_pages(10, "work_id")])))
+    assert [p.num_rows for p in parts] == [3, 3, 3, 1]
+    assert [(r["work_id"], r["published_text"], r["body"]) for p in parts for r in p.to_pylist()] == [
+        (w, "2024-05-06", "Once.") for w in range(10)]
+
+
 def test_pages_in_one_split_are_parsed_by_several_tasks(spark):
     pages = spark.createDataFrame(pa.Table.from_batches([long_pages(12, "page_id")])).coalesce(1)
     assert parse_listing_pages(pages).select(F.spark_partition_id()).distinct().count() > 3
