@@ -14,15 +14,9 @@ the outcome.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quillstat.functions import calendar_week, count_value, parse_date_text
 from quillstat.session import checkpoint_root
@@ -141,39 +135,22 @@ def author_stats_from_counts(counts: DataFrame) -> DataFrame:
         (F.sum(F.col("hits") * F.col("n")) / F.sum("n")).cast("double").alias("avg_rating"))
 
 
-_CADENCE = "author string, total_posts long, avg_posts_year double, avg_posts_month double, avg_posts_week double"
-
-
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows per author and bucket of each batch, so that few rows of a prolific author are shuffled."""
-    for batch in batches:
-        counts = pa.Table.from_batches([batch]).group_by(["author", "bucket"]).aggregate([([], "count_all")])
-        yield from counts.rename_columns(["author", "bucket", "n"]).combine_chunks().to_batches()
-
-
-def cadence_of(buckets: np.ndarray) -> tuple[float, float, float]:
-    """Mean buckets per active year, month and week of distinct (year, month, week) buckets.
+def cadence_columns(buckets: Column) -> list[Column]:
+    """Mean buckets per active year, month and week of an author's distinct (year, month, week) buckets.
 
-    A bucket is year * 10,000 + month * 100 + week. A year's mean over its active months is its
-    number of buckets over that of its active months, and alike for weeks.
+    A year's mean over its active months is its number of buckets over that of its active
+    months, and alike for weeks.
     """
-    year, many = np.unique(buckets // 10_000, return_counts=True)
-    months = np.unique(np.unique(buckets // 100) // 100, return_counts=True)[1]
-    weeks = np.unique(np.unique(buckets // 10_000 * 100 + buckets % 100) // 100, return_counts=True)[1]
-    return float(many.mean()), float((many / months).mean()), float((many / weeks).mean())
+    years = F.array_sort(F.array_distinct(F.transform(buckets, lambda b: b["year"])))
 
+    def mean(part: str) -> Column:
+        def of_year(year: Column) -> Column:
+            own = F.filter(buckets, lambda b: b["year"] == year)
+            return F.size(own) / F.size(F.array_distinct(F.transform(own, lambda b: b[part])))
+        return F.aggregate(F.transform(years, of_year), F.lit(0.0), lambda total, m: total + m) / F.size(years)
 
-def _update_cadence(key, frames, state) -> Iterator[pd.DataFrame]:
-    """Add arriving counts to an author's posts and distinct buckets, and give the new figures."""
-    total, known = state.get if state.exists else (0, [])
-    found = [np.array(known, np.int64)]
-    for pdf in frames:
-        total += int(pdf["n"].sum())
-        found.append(pdf["bucket"].to_numpy(np.int64))
-    buckets = np.unique(np.concatenate(found))
-    state.update((total, buckets.tolist()))
-    yield pd.DataFrame([[key[0], total, *cadence_of(buckets)]], columns=[
-        "author", "total_posts", "avg_posts_year", "avg_posts_month", "avg_posts_week"])
+    return [(F.size(buckets) / F.size(years)).alias("avg_posts_year"),
+            mean("month").alias("avg_posts_month"), mean("week").alias("avg_posts_week")]
 
 
 def run_author_cadence(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -186,10 +163,9 @@ def run_author_cadence(spark: SparkSession, source: str, target: str, checkpoint
     rows = (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     day = parse_date_text("date_updated")
-    bucket = F.year(day) * 10_000 + F.month(day) * 100 + calendar_week(day)
-    counts = rows.select("author", bucket.cast("long").alias("bucket")).where(
-        F.col("bucket").isNotNull()).mapInArrow(_combined, "author string, bucket long, n long")
-    cadence = counts.groupBy("author").applyInPandasWithState(
-        _update_cadence, _CADENCE, "total long, buckets array<long>", "update", GroupStateTimeout.NoTimeout)
+    bucket = F.struct(F.year(day).alias("year"), F.month(day).alias("month"), calendar_week(day).alias("week"))
+    cadence = rows.where(day.isNotNull()).groupBy("author").agg(
+        F.count(F.lit(1)).alias("total_posts"), F.collect_set(bucket).alias("buckets")).select(
+        "author", "total_posts", *cadence_columns(F.col("buckets")))
     _keep_current(spark, cadence.writeStream.outputMode("update"), target, checkpoint, ["author"])
     return current(spark, target, ["author"])

@@ -133,6 +133,13 @@ def test_streamed_cadence_equals_batch(spark, small_dir, tmp_path):
     assert {r.author: pytest.approx(tuple(r)[1:]) for r in got.collect()} == {r.author: tuple(r)[1:] for r in want.collect()}
 
 
+def test_cadence_of_distinct_buckets(spark):
+    buckets = [(2021, 1, 1), (2021, 1, 2), (2021, 3, 10), (2020, 5, 18), (2020, 12, 53), (2020, 5, 19), (2021, 1, 5), (2021, 2, 5)]
+    rows = spark.createDataFrame([(buckets,)], "buckets array<struct<year: int, month: int, week: int>>")
+    got = rows.select(*jobs.cadence_columns(F.col("buckets"))).first()
+    assert tuple(got) == pytest.approx((8 / 2, (3 / 2 + 5 / 3) / 2, (3 / 3 + 5 / 4) / 2))
+
+
 def test_streamed_texts_keep_the_latest_good_page(spark, small_dir, tmp_path):
     from quillstat.sources import crawl as C
     from quillstat.sources.html import parse_work_pages
