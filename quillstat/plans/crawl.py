@@ -25,7 +25,8 @@ _WORK_COLUMNS = ["page_id", "position", "title", "author", "work_id", "date_upda
                  "num_comments", "num_kudos", "num_bookmarks", "num_hits", "error"]
 
 
-def _listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw texts of every card on the latest copy of each listing page."""
     return latest_cards(parse_listing_pages(read_table(spark, tables_dir, "listing_pages")))
 
 
@@ -35,22 +36,25 @@ def extract_listing_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     Cards without error are written as a works table, error cards to a
     quarantine table with their page and position.
     """
-    cards = C.card_works(_listing_cards(spark, tables_dir)).select(*_WORK_COLUMNS)
+    cards = C.card_works(listing_cards(spark, tables_dir)).select(*_WORK_COLUMNS)
     out = save_table(spark, cards, "listing_cards")
     save_table(spark, out.where(F.col("error").isNull()).drop("error"), "crawled_works")
     save_table(spark, out.where(F.col("error").isNotNull()), "card_quarantine")
     return out
 
 
-def extract_listing_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four tag lists of every card; written as a work_tags table."""
-    return save_table(spark, C.card_tag_lists(_listing_cards(spark, tables_dir)),
-                      "crawled_work_tags")
+def extract_listing_tags(spark: SparkSession, tables_dir: str, cards: DataFrame | None = None) -> DataFrame:
+    """The four tag lists of every card; written as a work_tags table.
+
+    ``cards`` may hold the listing cards if they were read already.
+    """
+    cards = listing_cards(spark, tables_dir) if cards is None else cards
+    return save_table(spark, C.card_tag_lists(cards), "crawled_work_tags")
 
 
 def extract_card_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full ordered tag list and trimmed summary of every card."""
-    return C.card_texts(_listing_cards(spark, tables_dir)).drop("fetched_at")
+    return C.card_texts(listing_cards(spark, tables_dir)).drop("fetched_at")
 
 
 def extract_work_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def assemble_work_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows of works that the produced work_texts table does not hold yet are appended to it.
     """
-    texts = C.card_texts(_listing_cards(spark, tables_dir))
+    texts = C.card_texts(listing_cards(spark, tables_dir))
     bodies = C.latest_work_bodies(parse_work_pages(read_table(spark, tables_dir, "work_pages")))
     new = save_table(spark, C.assemble_texts(texts, bodies), "new_work_texts")
     path = table_path(spark, "work_texts")
@@ -146,7 +150,7 @@ def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | Non
 
 def crawled_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed works of the new listing pages, cards with an error left out."""
-    return C.card_works(_listing_cards(spark, tables_dir)).where(F.col("error").isNull())
+    return C.card_works(listing_cards(spark, tables_dir)).where(F.col("error").isNull())
 
 
 def merged_works(spark: SparkSession, tables_dir: str, cards: DataFrame) -> DataFrame:
@@ -174,7 +178,7 @@ def refresh_authors(spark: SparkSession, tables_dir: str, catalogue: str | None
     """
     checkpoint_root(spark)
     folder = catalogue or table_path(spark, f"catalogue-{crc32(tables_dir.encode()):08x}")
-    cards = _listing_cards(spark, tables_dir).checkpoint()  # pages are parsed once
+    cards = listing_cards(spark, tables_dir).checkpoint()  # pages are parsed once
     pages = C.latest_work_bodies(parse_work_pages(read_table(spark, tables_dir, "work_pages"))).checkpoint()
     typed_cards = C.card_works(cards)
 

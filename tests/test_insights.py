@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillstat.operators.text import body_lines, story_measures, word_stats
-from quillstat.plans import insights
+from quillstat.plans import crawl, insights
 from quillstat.sources.tables import WORK_TEXT_COLUMNS, read_table
 
 
@@ -46,3 +46,13 @@ def test_levels_of_todays_authors_fit_the_grids(spark, small_dir):
             own = [r.level for r in sorted(levels, key=lambda r: r.position) if (r.grid, r.feature) == (grid, feature)]
             assert own == sorted(set(own) if grid == "narrow" else own) and 1 <= len(own) <= 5
             assert grid == "narrow" or len(own) == 5
+
+
+def test_forecast_parses_the_listing_pages_once(spark, small_dir, monkeypatch):
+    parse, calls = crawl.parse_listing_pages, []
+    monkeypatch.setattr(crawl, "parse_listing_pages", lambda pages: calls.append(1) or parse(pages))
+    known = {r.work_id for r in read_table(spark, small_dir, "works").collect()}
+    cards = {r.work_id for r in crawl.crawled_works(spark, small_dir).collect()}
+    calls.clear()
+    found = [r.work_id for r in insights.new_work_forecast(spark, small_dir).collect()]
+    assert sorted(found) == sorted(cards - known) and len(calls) == 1
