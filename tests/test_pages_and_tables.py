@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quillstat.plans.crawl import merge_works, with_raw_texts
@@ -158,6 +159,12 @@ def test_compact_keeps_every_row(spark, small_dir):
     assert diff == 0
 
 
+def test_a_file_is_no_larger_than_one_task_can_write(spark, tmp_path):
+    rows = pa.table({"noise": [os.urandom(1 << 20) for _ in range(130)]})  # cannot be compressed
+    pq.write_table(rows, tmp_path / "noise.parquet")
+    assert TB.files_for(spark, str(tmp_path / "noise.parquet")) == 3
+
+
 def test_large_tables_are_compacted_to_several_files(spark, small_dir, monkeypatch):
     assert len(tables.compact_tables(spark, small_dir).inputFiles()) == 1
     size = os.path.getsize(os.path.join(small_dir, "works.parquet"))
