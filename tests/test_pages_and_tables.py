@@ -91,6 +91,15 @@ def test_pages_in_one_split_are_parsed_by_several_tasks(spark):
     assert parse_listing_pages(pages).select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_more_pages_make_more_tasks_and_not_larger_ones(spark):
+    pages = spark.range(200).select(
+        F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit(datetime.datetime(2024, 1, 1)).alias("fetched_at"),
+        F.repeat(F.lit(" "), 1 << 20).alias("html"))
+    tasks = [r["count"] for r in parse_listing_pages(pages).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 200
+    assert max(tasks) <= 10
+
+
 def test_typed_cards_and_errors(spark):
     pages = spark.createDataFrame(
         [(1, "https://x.example/tags/t/works?page=1", datetime.datetime(2026, 1, 1), PAGE),
