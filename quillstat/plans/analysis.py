authors_without_outliers: build the author table once

Symptom: The job shuffled about ten times the bytes that it reads.
Evidence: The author table was built once to find the quartiles and again for the rows inside the fences, with every scan and shuffle repeated.
Fix: The finished author rows are checkpointed, and both the quartiles and the result are read from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1348 -> 804 s, shuffle 8.21 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6166 -> 3239 s, shuffle 55.68 -> 27.84 GB, spill 9.57 -> 4.78 GB, read 6.28 -> 3.14 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1222 -> 774 s, shuffle 7.62 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -162,4 +162,6 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def authors_without_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author rows whose mean hits lie inside the 1.5 IQR fences."""
-    return S.remove_outliers(build_author_features(spark, tables_dir), "avg_rating", 1.5)
+    checkpoint_root(spark)
+    authors = build_author_features(spark, tables_dir).checkpoint()  # fences and rows come from one build
+    return S.remove_outliers(authors, "avg_rating", 1.5)

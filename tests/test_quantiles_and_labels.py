@@ -5,6 +5,7 @@ import pytest
 
 from quillstat.models.classify import coefficients, fit_text_classifier
 from quillstat.operators import stats
+from quillstat.plans import analysis
 
 
 def test_quantiles_of_groups_match_numpy(spark):
@@ -36,6 +37,11 @@ def test_outlier_fences_include_their_ends(spark):
         assert stats.remove_outliers(df, "x").count() == kept
 
 
+def test_authors_inside_the_fences_are_not_built_again(spark, small_dir):
+    authors = analysis.authors_without_outliers(spark, small_dir)
+    assert authors.inputFiles() == [] and authors.count() > 0
+
+
 def test_classifier_has_one_class_per_label(spark):
     train = spark.createDataFrame([("red apple", "r"), ("green leaf", "g"), ("blue sea", "b")] * 8, "text string, label string")
     model = fit_text_classifier(train, min_df=1, reg=0.01)
