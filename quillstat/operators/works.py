upsert_works: rank versions of a work without second copies of its texts

Symptom: The job shuffled about seven times the bytes that it reads, nearly all of it while picking the current version of each work.
Evidence: Each row travelled with its 15 typed columns and the stored text of all 15, although the text columns are the same in both, and versions that differ only in how a figure is written give the same typed row.
Fix: Versions are ranked by the typed columns themselves, and only the stored text of the date comes along. Ties end as before. latest_works uses the same order and gains too; it was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 1012 s, shuffle 2.97 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 4978 -> 4827 s, shuffle 17.84 -> 10.44 GB, spill 11.85 -> 0.08 GB, read 6.06 -> 6.06 GB, longest task 45 -> 29 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 1233 -> 1021 s, shuffle 2.95 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.98 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -29,17 +29,18 @@ def _desc_nulls_last(c: str):
     return F.col(c).desc_nulls_last()
 
 
-def latest_order(text_cols=WORK_TEXT_COLUMNS):
+def latest_order():
     """Preference of one version of a work over another (best first).
 
     Latest update (null lowest), then the highest figures, then the greatest
-    stored texts column by column (null lowest).
+    stored texts column by column (null lowest). Only a date has its text apart
+    (``_raw_date_updated``). Texts of figures would come last and are left out:
+    versions that are equal up to there give the same typed row.
     """
-    figures = ["date_updated", "num_hits", "num_kudos", "num_bookmarks",
-               "num_comments", "word_count", "num_chapters"]
-    order = [_desc_nulls_last(c) for c in figures]
-    order += [F.col(f"_raw_{c}").desc_nulls_last() for c in text_cols]
-    return order
+    return [_desc_nulls_last(c) for c in (
+        "date_updated", "num_hits", "num_kudos", "num_bookmarks", "num_comments", "word_count",
+        "num_chapters", "title", "author", "_raw_date_updated", "rating", "pairing", "warning",
+        "complete", "language")]
 
 
 def latest_works(raw: DataFrame) -> DataFrame:
@@ -49,8 +50,7 @@ def latest_works(raw: DataFrame) -> DataFrame:
     fall to the stored texts. ``row_number() <= 1`` per work_id plans as a
     window group limit, with a partial top-1 before the shuffle.
     """
-    typed_rows = raw.select(*typed_columns(),
-                            *[F.col(c).alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS])
+    typed_rows = raw.select(*typed_columns(), F.col("date_updated").alias("_raw_date_updated"))
     rn = F.row_number().over(Window.partitionBy("work_id").orderBy(*latest_order()))
     return (typed_rows.withColumn("_rn", rn).where(F.col("_rn") == 1)
             .select(*WORK_TEXT_COLUMNS))

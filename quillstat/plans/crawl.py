@@ -109,16 +109,15 @@ def upsert_order():
 
 
 def with_raw_texts(typed: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Typed works rows plus ``_raw_*`` text columns used only to break full ties.
+    """Typed works rows plus the text of their date, used only to break full ties.
 
-    With ``raw`` (the stored text table) the texts are the stored ones;
-    otherwise they are the typed values written as text.
+    With ``raw`` (the stored text table) the text is the stored one;
+    otherwise it is the typed date written as text.
     """
+    date_text = F.col("date_updated").cast("string").alias("_raw_date_updated")
     if raw is not None:
-        return raw.select(*typed_columns(),
-                          *[F.col(c).cast("string").alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS])
-    return typed.select(*WORK_TEXT_COLUMNS,
-                        *[F.col(c).cast("string").alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS])
+        return raw.select(*typed_columns(), date_text)
+    return typed.select(*WORK_TEXT_COLUMNS, date_text)
 
 
 def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | None = None) -> DataFrame:
@@ -133,13 +132,11 @@ def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | Non
     merges: the best row is the same whatever the order and number of merges.
     """
     place = ["fetched_at", "page_id", "position"]
-    s = stored.select(*WORK_TEXT_COLUMNS, *[f"_raw_{c}" for c in WORK_TEXT_COLUMNS],
-                      F.lit(False).alias("_is_new"),
+    s = stored.select(*WORK_TEXT_COLUMNS, "_raw_date_updated", F.lit(False).alias("_is_new"),
                       *[F.lit(None).cast(new_rows.schema[c].dataType).alias(f"_{c}") for c in place])
     for cards in [new_rows] if crawled is None else [new_rows, crawled]:
         s = s.unionByName(cards.select(
-            *WORK_TEXT_COLUMNS,
-            *[F.col(c).cast("string").alias(f"_raw_{c}") for c in WORK_TEXT_COLUMNS],
+            *WORK_TEXT_COLUMNS, F.col("date_updated").cast("string").alias("_raw_date_updated"),
             F.lit(True).alias("_is_new"), *[F.col(c).alias(f"_{c}") for c in place]))
     rn = F.row_number().over(Window.partitionBy("work_id").orderBy(*upsert_order()))
     return (s.withColumn("_rn", rn).where(F.col("_rn") == 1)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from quillstat.operators.works import latest_works
 from quillstat.plans.crawl import merge_works, with_raw_texts
 from quillstat.plans import tables
 from quillstat.sources import crawl as C
@@ -142,6 +143,24 @@ def test_upsert_is_idempotent(spark, small_dir):
     assert once.count() == ids
 
 
+def test_versions_with_equal_figures_fall_to_their_texts(spark):
+    # Invented rows: (work_id, title, date, rating, hits), all other columns equal.
+    rows = [(1, "A", "5 Jan 2020", "G", "1000"), (1, "A", "05 Jan 2020", "T", "1,000"),  # the date's text decides
+            (2, "A", "05 Jan 2020", "T", "7"), (2, None, "05 Jan 2020", "Z", "7"), (2, "B", "05 Jan 2020", "G", "7"),
+            (3, "A", None, "G", ""), (3, "A", "some day", None, None), (3, "A", "some day", None, None),
+            (None, "A", "05 Jan 2020", None, "7"), (None, "A", "05 Jan 2020", "G", "7")]
+    works = spark.createDataFrame(rows, "work_id long, title string, date_updated string, rating string, num_hits string")
+    works = works.select(*[F.col(c) if c in works.columns else F.lit("1").alias(c) for c in TB.WORK_TEXT_COLUMNS])
+    want = {(1, "A", "G"), (2, "B", "G"), (3, "A", None), (None, "A", "G")}
+    stored = with_raw_texts(None, works)
+    no_cards = with_raw_texts(None, works.limit(0)).selectExpr(
+        "*", "timestamp'2026-01-01' fetched_at", "1L page_id", "1 position")
+    for merged in (latest_works(works), merge_works(stored, no_cards)):
+        found = [(r.work_id, r.title, r.rating) for r in merged.collect()]
+        assert len(found) == 4 and set(found) == want
+    assert stored.columns == [*TB.WORK_TEXT_COLUMNS, "_raw_date_updated"]  # no text travels twice
+
+
 def test_csv_round_trip_keeps_odd_text(spark):
     # Made-up texts for the test: commas, quotes, backslashes, tabs, newlines,
     # outer and double spaces, non-ASCII, empty strings and nulls.
