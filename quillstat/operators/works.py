author_hits_growth: carry only the columns that decide on a work's author

Symptom: The job shuffled about seven times the bytes that it reads, mostly whole works rows.
Evidence: Only the author of each work's current version is used, yet every version was ranked by all of its texts, so all of them were shuffled.
Fix: The merge of stored and crawled works can be asked for some columns. Texts ranked behind the last of these can't change them and are no longer read or shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1043 -> 997 s, shuffle 2.61 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.57 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 347 MB; at 6 GB of input CPU 4858 -> 5006 s, shuffle 15.66 -> 7.77 GB, spill 9.53 -> 0.08 GB, read 3.47 -> 3.40 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 1007 -> 504 MB; with hot keys, at 1 GB of input CPU 908 -> 1042 s, shuffle 2.59 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 347 MB.

@@ -29,18 +29,21 @@ def _desc_nulls_last(c: str):
     return F.col(c).desc_nulls_last()
 
 
-def latest_order():
+def latest_order(columns=WORK_TEXT_COLUMNS):
     """Preference of one version of a work over another (best first).
 
     Latest update (null lowest), then the highest figures, then the greatest
     stored texts column by column (null lowest). Only a date has its text apart
     (``_raw_date_updated``). Texts of figures would come last and are left out:
-    versions that are equal up to there give the same typed row.
+    versions that are equal up to there give the same typed row. So are texts
+    behind the last of ``columns``, the ones that the caller needs of the best version.
     """
-    return [_desc_nulls_last(c) for c in (
-        "date_updated", "num_hits", "num_kudos", "num_bookmarks", "num_comments", "word_count",
-        "num_chapters", "title", "author", "_raw_date_updated", "rating", "pairing", "warning",
-        "complete", "language")]
+    figures = ["date_updated", "num_hits", "num_kudos", "num_bookmarks",
+               "num_comments", "word_count", "num_chapters"]
+    texts = ["title", "author", "_raw_date_updated", "rating", "pairing", "warning",
+             "complete", "language"]
+    deciding = max((n for n, c in enumerate(texts, 1) if c in columns), default=0)
+    return [_desc_nulls_last(c) for c in figures + texts[:deciding]]
 
 
 def latest_works(raw: DataFrame) -> DataFrame:

@@ -100,12 +100,12 @@ def missing_listing_pages(spark: SparkSession, tables_dir: str, first: int = 1,
     return C.missing_listing_pages(spark, parse_listing_pages(pages), first, last, base)
 
 
-def upsert_order():
+def upsert_order(columns=WORK_TEXT_COLUMNS):
     """Preference among versions of a work when merging crawled rows into stored ones."""
     return ([F.col("date_updated").desc_nulls_last(), F.col("num_hits").desc_nulls_last(),
              F.col("_is_new").desc(), F.col("_fetched_at").desc_nulls_last(),
              F.col("_page_id").asc_nulls_last(), F.col("_position").asc_nulls_last()]
-            + latest_order()[2:])
+            + latest_order(columns)[2:])
 
 
 def with_raw_texts(typed: DataFrame, raw: DataFrame | None = None) -> DataFrame:
@@ -120,7 +120,8 @@ def with_raw_texts(typed: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     return typed.select(*WORK_TEXT_COLUMNS, date_text)
 
 
-def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | None = None) -> DataFrame:
+def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | None = None,
+                columns=WORK_TEXT_COLUMNS) -> DataFrame:
     """One current row per work over stored works and newly extracted cards.
 
     ``stored`` comes from :func:`with_raw_texts`; ``new_rows`` are typed card
@@ -130,6 +131,7 @@ def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | Non
     whether the winner came from the crawl, and ``fetched_at``, ``page_id`` and
     ``position`` from where. ``crawled`` may hold such winners of earlier
     merges: the best row is the same whatever the order and number of merges.
+    ``columns`` are the works columns to return; with few of them less is shuffled.
     """
     place = ["fetched_at", "page_id", "position"]
     s = stored.select(*WORK_TEXT_COLUMNS, "_raw_date_updated", F.lit(False).alias("_is_new"),
@@ -138,9 +140,9 @@ def merge_works(stored: DataFrame, new_rows: DataFrame, crawled: DataFrame | Non
         s = s.unionByName(cards.select(
             *WORK_TEXT_COLUMNS, F.col("date_updated").cast("string").alias("_raw_date_updated"),
             F.lit(True).alias("_is_new"), *[F.col(c).alias(f"_{c}") for c in place]))
-    rn = F.row_number().over(Window.partitionBy("work_id").orderBy(*upsert_order()))
+    rn = F.row_number().over(Window.partitionBy("work_id").orderBy(*upsert_order(columns)))
     return (s.withColumn("_rn", rn).where(F.col("_rn") == 1)
-            .select(*WORK_TEXT_COLUMNS,
+            .select(*columns,
                     F.when(F.col("_is_new"), F.lit("crawl")).otherwise(F.lit("stored"))
                     .alias("source"), *[F.col(f"_{c}").alias(c) for c in place]))
 
@@ -150,9 +152,10 @@ def crawled_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.card_works(listing_cards(spark, tables_dir)).where(F.col("error").isNull())
 
 
-def merged_works(spark: SparkSession, tables_dir: str, cards: DataFrame) -> DataFrame:
+def merged_works(spark: SparkSession, tables_dir: str, cards: DataFrame,
+                 columns=WORK_TEXT_COLUMNS) -> DataFrame:
     """One current row per work over the stored works and ``cards``."""
-    return merge_works(with_raw_texts(None, read_table(spark, tables_dir, "works")), cards)
+    return merge_works(with_raw_texts(None, read_table(spark, tables_dir, "works")), cards, columns=columns)
 
 
 def upsert_works(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def author_hits_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards = crawled_works(spark, tables_dir).checkpoint()
     old = work_hits(works_typed(spark, tables_dir)).withColumnRenamed("hits", "old")
     new = work_hits(cards).withColumnRenamed("hits", "new")
-    authors = merged_works(spark, tables_dir, cards).select("work_id", "author")
+    authors = merged_works(spark, tables_dir, cards, ["work_id", "author"]).select("work_id", "author")
     return (authors.join(old, "work_id").join(new, "work_id").groupBy("author").agg(
         F.count(F.lit(1)).alias("n_works"), F.sum("old").alias("old_hits"),
         F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("gained_hits"))

@@ -38,6 +38,12 @@ def test_growth_structure_and_curves_keep_their_laws(spark, small_dir):
     assert 0.6 < sum(r.density for r in density if r.statistic == "avg_log") * step < 1.01
 
 
+def test_growth_reads_only_what_decides_on_a_works_author(spark, small_dir, capsys):
+    insights.author_hits_growth(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "title:string" in plan and "rating:string" not in plan
+
+
 def test_levels_of_todays_authors_fit_the_grids(spark, small_dir):
     levels = insights.whatif_levels(spark, small_dir).collect()
     assert {f.name for f in read_table(spark, small_dir, "scenario_levels").schema} == {"grid", "feature", "position", "level"}

@@ -161,6 +161,21 @@ def test_versions_with_equal_figures_fall_to_their_texts(spark):
     assert stored.columns == [*TB.WORK_TEXT_COLUMNS, "_raw_date_updated"]  # no text travels twice
 
 
+def test_merge_of_few_columns_picks_the_same_versions(spark):
+    # Invented rows: (work_id, title, author, rating, warning), all other columns equal.
+    rows = [(1, "A", "ann", "G", "x"), (1, "A", "bob", "E", "x"), (1, "B", "abe", None, "x"), (2, None, "ann", "G", "x"),
+            (2, None, "bob", None, "x"), (2, None, "bob", "T", "y"), (2, None, "bob", "T", "z"), (None, "A", "eve", "G", "x")]
+    works = spark.createDataFrame(rows, "work_id long, title string, author string, rating string, warning string")
+    stored = with_raw_texts(None, works.select(
+        *[F.col(c) if c in works.columns else F.lit("1").alias(c) for c in TB.WORK_TEXT_COLUMNS]))
+    cards = stored.where("work_id = 2 and rating = 'G'").selectExpr("*", "timestamp'2026-01-01' fetched_at", "1L page_id", "1 position")
+    for new_rows in (cards, cards.limit(0)):
+        whole = merge_works(stored, new_rows)
+        for columns in (["work_id", "author"], ["work_id", "num_hits"], ["warning", "work_id"]):
+            few = merge_works(stored, new_rows, columns=columns).select(columns)
+            assert few.exceptAll(whole.select(columns)).count() == 0 and few.count() == 3
+
+
 def test_csv_round_trip_keeps_odd_text(spark):
     # Made-up texts for the test: commas, quotes, backslashes, tabs, newlines,
     # outer and double spaces, non-ASCII, empty strings and nulls.
